@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgraph.operators import clustering, degrees, graph, summary, triangles
+from snapgraph.operators import clustering, degrees, distributions, graph, summary, triangles
+from snapgraph.plans import pipeline
 from snapgraph.operators.pagerank import pagerank as _pagerank
 from snapgraph.plans.metrics import vertex_metrics
 from snapgraph.sources.catalog import snapshot_catalog as _catalog
@@ -72,3 +73,88 @@ def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weighted_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degrees.weighted_degrees(_edges(spark, tables_dir))
+
+
+def _vertex_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vertex_metrics(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
+
+
+def metric_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.metric_values(_vertex_metrics(spark, tables_dir))
+
+
+def metric_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.metric_histogram(distributions.metric_values(_vertex_metrics(spark, tables_dir)))
+
+
+def metric_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.metric_stats(distributions.metric_values(_vertex_metrics(spark, tables_dir)))
+
+
+def vertex_feature_table(edges: DataFrame) -> DataFrame:
+    """Degrees, PageRank, triangles and clustering of every vertex, no nulls."""
+    e = edges.select("snapshot", "src", "dst")
+    vm = vertex_metrics(e)
+    pr = _pagerank(e)
+    return vm.join(pr, K, "left").select(
+        *K,
+        "in_degree",
+        "out_degree",
+        "degree",
+        F.coalesce(F.col("pagerank"), F.lit(0.0)).alias("pagerank"),
+        "triangles_count",
+        "triangles_max_count",
+        "lcc",
+    )
+
+
+def vertex_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vertex_feature_table(_edges(spark, tables_dir))
+
+
+def centrality_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.centrality_correlation(vertex_feature_table(_edges(spark, tables_dir)))
+
+
+def centrality_mutual_information(spark: SparkSession, tables_dir: str) -> DataFrame:
+    values = distributions.metric_values(_vertex_metrics(spark, tables_dir))
+    return distributions.mutual_information(distributions.metric_bins(values))
+
+
+def _store_root(spark: SparkSession) -> str:
+    from snapgraph.sources.storage import new_work_dir
+
+    return new_work_dir(spark, "metric-store")
+
+
+def compute_snapshot_metrics(spark: SparkSession, tables_dir: str, resolution: str = "year") -> DataFrame:
+    """The compute mode over one resolution, stored under a fresh root in the shared folder."""
+    return pipeline.compute_snapshot_metrics(
+        spark,
+        raw_edge_table(spark, tables_dir),
+        read_table(spark, tables_dir, "snapshot_files"),
+        _store_root(spark),
+        resolution,
+    )
+
+
+def distribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compute and store the metrics of both resolutions, then report from the store only."""
+    root = _store_root(spark)
+    raw = raw_edge_table(spark, tables_dir)
+    files = read_table(spark, tables_dir, "snapshot_files")
+    reports = []
+    for res in ("year", "hour"):
+        pipeline.compute_snapshot_metrics(spark, raw, files, root, res)
+        reports.append(pipeline.distribution_report(spark, root, res))
+    return reports[0].unionByName(reports[1])
+
+
+def compute_and_report(spark: SparkSession, tables_dir: str, resolution: str = "year") -> DataFrame:
+    return pipeline.compute_and_report(
+        spark,
+        raw_edge_table(spark, tables_dir),
+        read_table(spark, tables_dir, "snapshot_files"),
+        _store_root(spark),
+        resolution,
+    )
