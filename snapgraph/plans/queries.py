@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgraph.operators import clustering, degrees, distributions, graph, summary, triangles
+from snapgraph.operators import (
+    clustering,
+    degrees,
+    distributions,
+    graph,
+    quality,
+    services,
+    summary,
+    temporal,
+    triangles,
+    volume,
+)
 from snapgraph.plans import pipeline
 from snapgraph.operators.pagerank import pagerank as _pagerank
 from snapgraph.plans.metrics import vertex_metrics
@@ -158,3 +169,100 @@ def compute_and_report(spark: SparkSession, tables_dir: str, resolution: str = "
         _store_root(spark),
         resolution,
     )
+
+
+def amount_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return volume.amount_distribution(_edges(spark, tables_dir))
+
+
+def snapshot_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return volume.snapshot_volume(_edges(spark, tables_dir))
+
+
+def reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return volume.reciprocity(_edges(spark, tables_dir))
+
+
+def edge_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.edge_overlap(_edges(spark, tables_dir))
+
+
+def entity_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.entity_churn(_edges(spark, tables_dir))
+
+
+def new_entities_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.new_entities(_edges(spark, tables_dir))
+
+
+def entity_lifespan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.entity_lifespan(_edges(spark, tables_dir, "year"))
+
+
+def _snapshot_metrics(edges: DataFrame) -> DataFrame:
+    return summary.snapshot_metrics(vertex_metrics(edges.select("snapshot", "src", "dst")))
+
+
+def snapshot_metric_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    e = _edges(spark, tables_dir)
+    return temporal.metric_changes(_snapshot_metrics(e), e.select("resolution", "snapshot"))
+
+
+def hourly_metric_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.hourly_rollup(_snapshot_metrics(_edges(spark, tables_dir, "hour")))
+
+
+def metric_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.anomaly_flags(_snapshot_metrics(_edges(spark, tables_dir, "hour")))
+
+
+def _resolved_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return services.resolve_tags(read_table(spark, tables_dir, "service_tags"))
+
+
+def service_tag_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _resolved_tags(spark, tables_dir)
+
+
+def top_degree_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deg = degrees.degrees(_edges(spark, tables_dir))
+    ranked = services.top_k(deg, [F.col("degree").desc(), F.col("id").asc()])
+    return services.with_service_names(ranked, _resolved_tags(spark, tables_dir)).select(
+        "snapshot", "rank", "id", "degree", "in_degree", "out_degree", "service_name", "category"
+    )
+
+
+def top_pagerank_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pr = _pagerank(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
+    ranked = services.top_k(pr, [F.col("pagerank").desc(), F.col("id").asc()])
+    return services.with_service_names(ranked, _resolved_tags(spark, tables_dir)).select(
+        "snapshot", "rank", "id", "pagerank", "service_name", "category"
+    )
+
+
+def service_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return services.service_flow_matrix(_edges(spark, tables_dir, "year"), _resolved_tags(spark, tables_dir))
+
+
+def hub_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    e = _edges(spark, tables_dir)
+    return services.hub_exposure(e, read_table(spark, tables_dir, "service_tags"), degrees.degrees(e))
+
+
+def edge_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from snapgraph.sources.storage import new_work_dir
+
+    work = new_work_dir(spark, "edge-validation")
+    return quality.write_validated_edges(raw_edge_table(spark, tables_dir), f"{work}/clean", f"{work}/quarantine")
+
+
+def edge_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.edge_quality_report(raw_edge_table(spark, tables_dir), read_table(spark, tables_dir, "snapshot_files"))
+
+
+def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.approx_degree_quantiles(degrees.degrees(_edges(spark, tables_dir)))
+
+
+def approx_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return triangles.estimated_triangle_totals(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
