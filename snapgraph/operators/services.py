@@ -12,7 +12,9 @@ def normalise_category(c: Column | str) -> Column:
     return F.regexp_replace(F.lower(F.trim(col)), r"\s+", "_")
 
 
-_TAG_ORDER = [F.col("tagged_at").desc(), F.col("name").asc(), F.col("tag_source").asc()]
+def _tag_order() -> list[Column]:
+    """Latest tag first, then smaller name, then smaller source."""
+    return [F.col("tagged_at").desc(), F.col("name").asc(), F.col("tag_source").asc()]
 TAG_COLUMNS = ["entity_id", "name", "category", "tag_source", "confidence", "tagged_at", "tag_count"]
 
 
@@ -22,7 +24,7 @@ def resolve_tags(tags: DataFrame) -> DataFrame:
     ``tag_count`` counts the entity's distinct tag rows; exact repeats count once.
     """
     distinct = tags.select("entity_id", "name", "category", "tag_source", "confidence", "tagged_at").distinct()
-    w = Window.partitionBy("entity_id").orderBy(*_TAG_ORDER)
+    w = Window.partitionBy("entity_id").orderBy(*_tag_order())
     ranked = distinct.withColumn("_rn", F.row_number().over(w)).withColumn(
         "tag_count", F.count(F.lit(1)).over(Window.partitionBy("entity_id"))
     )
@@ -47,7 +49,7 @@ def merge_tags(current: DataFrame, incoming: DataFrame) -> DataFrame:
     both = current.select(*TAG_COLUMNS).withColumn("_new", F.lit(0)).unionByName(
         new.select(*TAG_COLUMNS).withColumn("_new", F.lit(1))
     )
-    w = Window.partitionBy("entity_id").orderBy(*_TAG_ORDER, F.col("_new").asc())
+    w = Window.partitionBy("entity_id").orderBy(*_tag_order(), F.col("_new").asc())
     counts = both.groupBy("entity_id").agg(F.sum("tag_count").cast("long").alias("_count"))
     winners = both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return winners.join(counts, "entity_id").select(

@@ -155,3 +155,209 @@ SELECT file_path, resolution, snapshot,
        END AS label
 FROM f
 """
+
+_RES_EDGES = """
+redges AS (
+  SELECT regexp_extract(source_file, '(^|/)(year|hour)/[^/]*$', 2) AS resolution, * FROM edges
+)"""
+
+AMOUNT_DISTRIBUTION_SQL = f"""
+WITH {_EDGES}
+SELECT snapshot,
+       CAST(CASE WHEN value_satoshi = 0 THEN -1 ELSE length(CAST(value_satoshi AS VARCHAR)) - 1 END AS INTEGER) AS decade,
+       CAST(count(*) AS BIGINT) AS edges, CAST(sum(value_satoshi) AS BIGINT) AS satoshi_total
+FROM edges WHERE value_satoshi IS NOT NULL GROUP BY 1, 2
+"""
+
+SNAPSHOT_VOLUME_SQL = f"""
+WITH {_EDGES}
+SELECT snapshot, CAST(count(*) AS BIGINT) AS edges, CAST(coalesce(sum(value_satoshi), 0) AS BIGINT) AS satoshi_total,
+       sum(value_usd) AS usd_total,
+       CAST(count(*) - count(value_satoshi) AS BIGINT) AS null_satoshi_rows,
+       CAST(count(*) - count(value_usd) AS BIGINT) AS null_usd_rows
+FROM edges GROUP BY snapshot
+"""
+
+RECIPROCITY_SQL = f"""
+WITH {_EDGES},
+p AS (SELECT DISTINCT snapshot, src, dst FROM edges WHERE src <> dst),
+r AS (SELECT p.snapshot, p.src, p.dst, EXISTS (SELECT 1 FROM p q WHERE q.snapshot = p.snapshot AND q.src = p.dst AND q.dst = p.src) AS rec FROM p)
+SELECT snapshot, CAST(count(*) AS BIGINT) AS pairs, CAST(count(*) FILTER (WHERE rec) AS BIGINT) AS reciprocated,
+       count(*) FILTER (WHERE rec) / count(*) AS reciprocity
+FROM r GROUP BY snapshot
+"""
+
+_PREV = """
+snaps AS (SELECT DISTINCT resolution, snapshot FROM redges),
+prev AS (SELECT resolution, snapshot, lag(snapshot) OVER (PARTITION BY resolution ORDER BY snapshot) AS previous_snapshot FROM snaps)"""
+
+EDGE_OVERLAP_SQL = f"""
+WITH {_EDGES}, {_RES_EDGES}, {_PREV},
+p AS (SELECT DISTINCT snapshot, src, dst FROM redges),
+cnt AS (SELECT snapshot, count(*) AS n FROM p GROUP BY snapshot),
+sh AS (
+  SELECT pr.snapshot, count(*) AS shared FROM prev pr
+  JOIN p a ON a.snapshot = pr.snapshot JOIN p b ON b.snapshot = pr.previous_snapshot AND a.src = b.src AND a.dst = b.dst
+  GROUP BY pr.snapshot
+)
+SELECT pr.snapshot, pr.previous_snapshot, CAST(coalesce(sh.shared, 0) AS BIGINT) AS shared,
+       CAST(c1.n + c2.n - coalesce(sh.shared, 0) AS BIGINT) AS union_pairs,
+       coalesce(sh.shared, 0) / (c1.n + c2.n - coalesce(sh.shared, 0)) AS jaccard
+FROM prev pr JOIN cnt c1 ON c1.snapshot = pr.snapshot JOIN cnt c2 ON c2.snapshot = pr.previous_snapshot
+LEFT JOIN sh ON sh.snapshot = pr.snapshot
+WHERE pr.previous_snapshot IS NOT NULL
+"""
+
+_RVERTS = """
+v AS (SELECT DISTINCT resolution, snapshot, id FROM (
+  SELECT resolution, snapshot, src AS id FROM redges UNION ALL SELECT resolution, snapshot, dst FROM redges))"""
+
+ENTITY_CHURN_SQL = f"""
+WITH {_EDGES}, {_RES_EDGES}, {_PREV}, {_RVERTS},
+cnt AS (SELECT snapshot, count(*) AS n FROM v GROUP BY snapshot),
+sh AS (
+  SELECT pr.snapshot, count(*) AS k FROM prev pr
+  JOIN v a ON a.snapshot = pr.snapshot JOIN v b ON b.snapshot = pr.previous_snapshot AND a.id = b.id
+  GROUP BY pr.snapshot
+)
+SELECT pr.snapshot, pr.previous_snapshot, CAST(coalesce(sh.k, 0) AS BIGINT) AS retained,
+       CAST(c1.n - coalesce(sh.k, 0) AS BIGINT) AS arrived, CAST(c2.n - coalesce(sh.k, 0) AS BIGINT) AS departed
+FROM prev pr JOIN cnt c1 ON c1.snapshot = pr.snapshot JOIN cnt c2 ON c2.snapshot = pr.previous_snapshot
+LEFT JOIN sh ON sh.snapshot = pr.snapshot
+WHERE pr.previous_snapshot IS NOT NULL
+"""
+
+NEW_ENTITIES_PER_SNAPSHOT_SQL = f"""
+WITH {_EDGES}, {_RES_EDGES}, {_RVERTS},
+f AS (SELECT resolution, id, min(snapshot) AS first FROM v GROUP BY resolution, id)
+SELECT v.snapshot, CAST(count(*) AS BIGINT) AS vertices,
+       CAST(count(*) FILTER (WHERE f.first = v.snapshot) AS BIGINT) AS new_vertices,
+       CAST(count(*) FILTER (WHERE f.first < v.snapshot) AS BIGINT) AS returning
+FROM v JOIN f ON f.resolution = v.resolution AND f.id = v.id GROUP BY v.snapshot
+"""
+
+ENTITY_LIFESPAN_SQL = f"""
+WITH {_EDGES}, {_RES_EDGES},
+e AS (SELECT snapshot, src AS id FROM redges WHERE resolution = 'year'
+      UNION ALL SELECT snapshot, dst FROM redges WHERE resolution = 'year')
+SELECT id, min(snapshot) AS first_snapshot, max(snapshot) AS last_snapshot,
+       CAST(count(DISTINCT snapshot) AS BIGINT) AS active_snapshots, CAST(count(*) AS BIGINT) AS degree_total
+FROM e GROUP BY id
+"""
+
+_SCALAR = f"""
+{_DEGREES}, {_TRIANGLES},
+scalar AS (
+  SELECT snapshot, CAST(count(*) AS BIGINT) AS vertices, CAST(sum(out_degree) AS BIGINT) AS edges,
+         sum(triangles_count) / nullif(sum(triangles_max_count), 0) AS global_cc, avg(lcc) AS average_cc,
+         sum(out_degree) / nullif(CAST(count(*) AS DOUBLE) * (count(*) - 1), 0) AS density
+  FROM vm GROUP BY snapshot
+)"""
+
+_YEAR_EDGES = _EDGES.replace(
+    "WHERE src_id IS NOT NULL",
+    "WHERE regexp_extract(source_file, '(^|/)(year|hour)/[^/]*$', 2) = 'year' AND src_id IS NOT NULL",
+)
+
+COMPUTE_SNAPSHOT_METRICS_SQL = f"""
+WITH {_YEAR_EDGES}, {_SCALAR}
+SELECT snapshot, vertices, edges, global_cc, average_cc, density FROM scalar
+"""
+
+SNAPSHOT_METRIC_CHANGES_SQL = f"""
+WITH {_EDGES}, {_RES_EDGES}, {_SCALAR},
+r AS (SELECT DISTINCT resolution, snapshot FROM redges),
+s AS (SELECT r.resolution, scalar.* FROM scalar JOIN r USING (snapshot))
+SELECT snapshot,
+       lag(snapshot) OVER w AS previous_snapshot,
+       CAST(vertices - lag(vertices) OVER w AS BIGINT) AS vertices_change,
+       CAST(edges - lag(edges) OVER w AS BIGINT) AS edges_change,
+       global_cc - lag(global_cc) OVER w AS global_cc_change,
+       average_cc - lag(average_cc) OVER w AS average_cc_change,
+       density - lag(density) OVER w AS density_change
+FROM s WINDOW w AS (PARTITION BY resolution ORDER BY snapshot)
+"""
+
+HOURLY_METRIC_ROLLUP_SQL = f"""
+WITH {_EDGES}, {_RES_EDGES}, {_SCALAR},
+h AS (SELECT scalar.* FROM scalar WHERE snapshot IN (SELECT snapshot FROM redges WHERE resolution = 'hour'))
+SELECT CAST(substr(snapshot, 1, 10) AS DATE) AS day, CAST(count(*) AS BIGINT) AS hours,
+       CAST(sum(edges) AS BIGINT) AS edges, CAST(max(vertices) AS BIGINT) AS max_vertices,
+       avg(density) AS mean_density, avg(global_cc) AS mean_global_cc, avg(average_cc) AS mean_average_cc
+FROM h GROUP BY 1
+"""
+
+SERVICE_TAG_RESOLUTION_SQL = """
+WITH d AS (SELECT DISTINCT entity_id, name, category, tag_source, confidence, tagged_at FROM service_tags),
+r AS (SELECT *, row_number() OVER (PARTITION BY entity_id ORDER BY tagged_at DESC, name, tag_source) AS rn,
+             count(*) OVER (PARTITION BY entity_id) AS tag_count FROM d)
+SELECT entity_id, name, regexp_replace(lower(trim(category)), '\\s+', '_', 'g') AS category, tag_source, confidence,
+       tagged_at, CAST(tag_count AS BIGINT) AS tag_count
+FROM r WHERE rn = 1
+"""
+
+TOP_DEGREE_ENTITIES_SQL = f"""
+WITH {_EDGES}, {_DEGREES},
+tags AS ({SERVICE_TAG_RESOLUTION_SQL}),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY snapshot ORDER BY degree DESC, id) AS INTEGER) AS rank FROM deg)
+SELECT r.snapshot, r.rank, r.id, r.degree, r.in_degree, r.out_degree, t.name AS service_name, t.category
+FROM r LEFT JOIN tags t ON t.entity_id = r.id WHERE r.rank <= 10
+"""
+
+SERVICE_FLOW_MATRIX_SQL = f"""
+WITH {_EDGES}, {_RES_EDGES},
+tags AS ({SERVICE_TAG_RESOLUTION_SQL})
+SELECT e.snapshot, coalesce(a.category, 'other') AS src_category, coalesce(b.category, 'other') AS dst_category,
+       CAST(count(*) AS BIGINT) AS edges, CAST(coalesce(sum(e.value_satoshi), 0) AS BIGINT) AS satoshi_total
+FROM redges e LEFT JOIN tags a ON a.entity_id = e.src LEFT JOIN tags b ON b.entity_id = e.dst
+WHERE e.resolution = 'year' GROUP BY 1, 2, 3
+"""
+
+HUB_EXPOSURE_SQL = f"""
+WITH {_EDGES}, {_DEGREES},
+svc AS (SELECT DISTINCT entity_id FROM service_tags),
+top AS (SELECT snapshot, id AS top_id FROM (
+  SELECT snapshot, id, row_number() OVER (PARTITION BY snapshot ORDER BY degree DESC, id) AS rn FROM deg) WHERE rn = 1)
+SELECT e.snapshot, CAST(count(*) AS BIGINT) AS edges,
+       CAST(count(*) FILTER (WHERE e.src IN (SELECT entity_id FROM svc) OR e.dst IN (SELECT entity_id FROM svc)) AS BIGINT) AS service_edges,
+       count(*) FILTER (WHERE e.src IN (SELECT entity_id FROM svc) OR e.dst IN (SELECT entity_id FROM svc)) / count(*) AS service_share,
+       any_value(t.top_id) AS top_id,
+       count(*) FILTER (WHERE e.src = t.top_id OR e.dst = t.top_id) / count(*) AS top_share
+FROM edges e JOIN top t ON t.snapshot = e.snapshot GROUP BY e.snapshot
+"""
+
+EDGE_VALIDATION_QUARANTINE_SQL = """
+SELECT source_file, src_id, dst_id, value_satoshi, value_usd,
+       CASE WHEN NOT regexp_matches(source_file, '(^|/)(year|hour)/[^/]*-date-[^/]+-file-id-[0-9]+\\.snappy\\.parquet$')
+            THEN 'bad_file_name'
+            WHEN src_id IS NULL THEN 'null_src' WHEN dst_id IS NULL THEN 'null_dst' END AS reason
+FROM snapshot_edges
+WHERE NOT regexp_matches(source_file, '(^|/)(year|hour)/[^/]*-date-[^/]+-file-id-[0-9]+\\.snappy\\.parquet$')
+   OR src_id IS NULL OR dst_id IS NULL
+"""
+
+EDGE_QUALITY_REPORT_SQL = """
+WITH f AS (
+  SELECT source_file, count(*) AS rows,
+         count(*) FILTER (WHERE src_id IS NULL OR dst_id IS NULL) AS null_endpoint_rows,
+         count(*) FILTER (WHERE src_id = dst_id) AS self_loop_rows,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM snapshot_edges s WHERE s.source_file = x.source_file)) AS repeat_rows,
+         count(*) FILTER (WHERE value_usd IS NULL) AS null_usd_rows
+  FROM snapshot_edges x GROUP BY source_file
+),
+all_files AS (SELECT source_file FROM f UNION SELECT file_path FROM snapshot_files)
+SELECT a.source_file, regexp_extract(a.source_file, '-date-([^/]*?)-file-id-[^/]*$', 1) AS snapshot,
+       CAST(coalesce(rows, 0) AS BIGINT) AS rows, CAST(coalesce(null_endpoint_rows, 0) AS BIGINT) AS null_endpoint_rows,
+       CAST(coalesce(self_loop_rows, 0) AS BIGINT) AS self_loop_rows, CAST(coalesce(repeat_rows, 0) AS BIGINT) AS repeat_rows,
+       CAST(coalesce(null_usd_rows, 0) AS BIGINT) AS null_usd_rows,
+       a.source_file IN (SELECT file_path FROM snapshot_files) AS listed
+FROM all_files a LEFT JOIN f USING (source_file)
+"""
+
+DISTRIBUTION_REPORT_SQL = METRIC_STATS_SQL
+
+COMPUTE_AND_REPORT_SQL = f"""
+SELECT * FROM ({METRIC_STATS_SQL}) s
+WHERE snapshot IN (SELECT regexp_extract(source_file, '-date-([^/]*?)-file-id-[^/]*$', 1) FROM snapshot_edges
+                   WHERE regexp_extract(source_file, '(^|/)(year|hour)/[^/]*$', 2) = 'year')
+"""
