@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapgraph.operators import transfers as transfers_ops
 from snapgraph.operators import (
+    addresses,
     clustering,
     degrees,
     distributions,
     graph,
+    prices,
     quality,
     services,
     summary,
@@ -266,3 +269,109 @@ def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triangles.estimated_triangle_totals(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
+
+
+def _transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "transfers")
+
+
+def _stream_root(spark: SparkSession, purpose: str) -> str:
+    from snapgraph.sources.storage import new_work_dir
+
+    return new_work_dir(spark, purpose)
+
+
+def transfer_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the transfer table through the deduplicating job; return the merged table."""
+    from snapgraph.sources.tables import table_path
+    from snapgraph.streaming.transfers import TransferStream, transfer_source
+
+    job = TransferStream(spark, _stream_root(spark, "transfer-dedup"))
+    job.run(transfer_source(spark, table_path(tables_dir, "transfers")))
+    return job.deduplicated()
+
+
+def stream_entity_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from snapgraph.sources.tables import table_path
+    from snapgraph.streaming.transfers import TransferStream, transfer_source
+
+    job = TransferStream(spark, _stream_root(spark, "entity-degrees"))
+    job.run(transfer_source(spark, table_path(tables_dir, "transfers")))
+    return job.entity_degrees()
+
+
+def stream_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from snapgraph.sources.tables import table_path
+    from snapgraph.streaming.transfers import hourly_activity
+
+    return hourly_activity(spark, table_path(tables_dir, "transfers"), _stream_root(spark, "hourly-activity"))
+
+
+def snapshots_from_transfers(spark: SparkSession, tables_dir: str, resolution: str = "hour") -> DataFrame:
+    from snapgraph.sources.tables import table_path
+    from snapgraph.streaming.transfers import TransferStream, transfer_source
+
+    job = TransferStream(spark, _stream_root(spark, "transfer-snapshots"), snapshot_resolution=resolution)
+    job.run(transfer_source(spark, table_path(tables_dir, "transfers")))
+    return job.snapshot_edges()
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transfers_ops.late_arrival_report(_transfers(spark, tables_dir))
+
+
+def entity_transfer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transfers_ops.entity_transfer_history(transfers_ops.dedup_transfers(_transfers(spark, tables_dir)))
+
+
+def approx_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transfers_ops.counterparty_counts(_transfers(spark, tables_dir))
+
+
+def heavy_receivers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transfers_ops.heavy_receivers(transfers_ops.dedup_transfers(_transfers(spark, tables_dir)))
+
+
+def _hourly_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.hourly_price(read_table(spark, tables_dir, "coin_prices"))
+
+
+def coin_price_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _hourly_price(spark, tables_dir)
+
+
+def price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.monthly_volatility(prices.hourly_returns(_hourly_price(spark, tables_dir)))
+
+
+def price_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.gbm_fit(prices.hourly_returns(_hourly_price(spark, tables_dir)))
+
+
+def usd_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.usd_value_check(
+        transfers_ops.dedup_transfers(_transfers(spark, tables_dir)), _hourly_price(spark, tables_dir)
+    )
+
+
+def metric_price_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    hourly = _snapshot_metrics(_edges(spark, tables_dir, "hour"))
+    return prices.metric_price_correlation(hourly, prices.hourly_returns(_hourly_price(spark, tables_dir)))
+
+
+def event_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transfers_ops.event_window_metrics(
+        transfers_ops.dedup_transfers(_transfers(spark, tables_dir)), read_table(spark, tables_dir, "market_events")
+    )
+
+
+def address_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return addresses.address_validation(read_table(spark, tables_dir, "addresses"))
+
+
+def address_entity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return addresses.address_entity_map(read_table(spark, tables_dir, "addresses"))
+
+
+def entity_address_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return addresses.entity_address_summary(addresses.address_entity_map(read_table(spark, tables_dir, "addresses")))
