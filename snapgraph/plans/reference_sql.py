@@ -361,3 +361,173 @@ SELECT * FROM ({METRIC_STATS_SQL}) s
 WHERE snapshot IN (SELECT regexp_extract(source_file, '-date-([^/]*?)-file-id-[^/]*$', 1) FROM snapshot_edges
                    WHERE regexp_extract(source_file, '(^|/)(year|hour)/[^/]*$', 2) = 'year')
 """
+
+# Transfers: one row per (tx_hash, output_index), the earliest arrival.
+_DEDUP = """
+dedup AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY tx_hash, output_index ORDER BY ingested_at) AS rn FROM transfers)
+  WHERE rn = 1
+)"""
+
+TRANSFER_DEDUP_SQL = f"""
+WITH {_DEDUP}
+SELECT tx_hash, output_index, ts, src_id, dst_id, value_satoshi, value_usd, op_return, ingested_at FROM dedup
+"""
+
+STREAM_ENTITY_DEGREES_SQL = f"""
+WITH {_DEDUP},
+t AS (SELECT * FROM dedup WHERE src_id IS NOT NULL AND dst_id IS NOT NULL),
+e AS (SELECT src_id AS entity_id, 1 AS s, 0 AS r, value_satoshi AS vs, NULL AS vr FROM t
+      UNION ALL SELECT dst_id, 0, 1, NULL, value_satoshi FROM t)
+SELECT entity_id, CAST(sum(s) AS BIGINT) AS sent, CAST(sum(r) AS BIGINT) AS received,
+       CAST(coalesce(sum(vs), 0) AS BIGINT) AS satoshi_sent, CAST(coalesce(sum(vr), 0) AS BIGINT) AS satoshi_received
+FROM e GROUP BY entity_id
+"""
+
+STREAM_HOURLY_ACTIVITY_SQL = f"""
+WITH {_DEDUP}
+SELECT date_trunc('hour', ts) AS window_start, CAST(count(*) AS BIGINT) AS transfers,
+       CAST(count(DISTINCT src_id) AS BIGINT) AS senders, CAST(count(DISTINCT dst_id) AS BIGINT) AS receivers,
+       CAST(sum(value_satoshi) AS BIGINT) AS satoshi_total
+FROM dedup WHERE epoch_us(ingested_at) - epoch_us(ts) <= 7200000000 GROUP BY 1
+"""
+
+SNAPSHOTS_FROM_TRANSFERS_SQL = f"""
+WITH {_DEDUP}
+SELECT strftime(ts, '%Y-%m-%d-%H') AS snapshot, src_id, dst_id, CAST(sum(value_satoshi) AS BIGINT) AS value_satoshi,
+       sum(value_usd) AS value_usd, CAST(count(*) AS BIGINT) AS transfers
+FROM dedup WHERE src_id IS NOT NULL AND dst_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(ingested_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ts) > 3600000000) AS BIGINT) AS over_1h,
+       CAST(count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ts) > 7200000000) AS BIGINT) AS over_2h,
+       CAST(count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ts) > 604800000000) AS BIGINT) AS over_7d,
+       CAST(floor(max(epoch_us(ingested_at) - epoch_us(ts)) / 1000000) AS BIGINT) AS max_lateness_s
+FROM transfers GROUP BY 1
+"""
+
+ENTITY_TRANSFER_HISTORY_SQL = f"""
+WITH {_DEDUP},
+t AS (SELECT * FROM dedup WHERE src_id IS NOT NULL AND dst_id IS NOT NULL),
+e AS (SELECT src_id AS entity_id, dst_id AS other, year(ts) AS year, 1 AS s, 0 AS r, value_satoshi AS vo, NULL AS vi FROM t
+      UNION ALL SELECT dst_id, src_id, year(ts), 0, 1, NULL, value_satoshi FROM t)
+SELECT entity_id, CAST(year AS INTEGER) AS year, CAST(sum(s) AS BIGINT) AS sent, CAST(sum(r) AS BIGINT) AS received,
+       CAST(count(DISTINCT other) FILTER (WHERE other <> entity_id) AS BIGINT) AS counterparties,
+       CAST(coalesce(sum(vi), 0) AS BIGINT) AS satoshi_in, CAST(coalesce(sum(vo), 0) AS BIGINT) AS satoshi_out
+FROM e GROUP BY 1, 2
+"""
+
+COIN_PRICE_HOURLY_SQL = """
+WITH f AS (
+  SELECT date_trunc('hour', ts) AS hour, price_source, avg(price_usd) AS price_usd
+  FROM coin_prices WHERE price_usd IS NOT NULL GROUP BY 1, 2
+)
+SELECT hour, price_usd, price_source FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY CASE price_source WHEN 'feed_a' THEN 1 WHEN 'feed_b' THEN 2 ELSE 3 END,
+                                                     price_source) AS rn FROM f)
+WHERE rn = 1
+"""
+
+_RETURNS = f"""
+hp AS ({COIN_PRICE_HOURLY_SQL}),
+ret AS (SELECT a.hour, ln(a.price_usd / b.price_usd) AS r FROM hp a JOIN hp b ON b.hour = a.hour - INTERVAL 1 HOUR)"""
+
+PRICE_VOLATILITY_SQL = f"""
+WITH {_RETURNS}
+SELECT CAST(date_trunc('month', hour) AS DATE) AS month, CAST(count(*) AS BIGINT) AS returns, avg(r) AS mean_return,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(r) * sqrt(8766) END AS volatility
+FROM ret GROUP BY 1
+"""
+
+PRICE_MODEL_FIT_SQL = f"""
+WITH {_RETURNS}
+SELECT CAST(year(hour) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS returns,
+       avg(r) * 8766 + (stddev_samp(r) * sqrt(8766)) * (stddev_samp(r) * sqrt(8766)) / 2 AS mu,
+       stddev_samp(r) * sqrt(8766) AS sigma
+FROM ret GROUP BY 1 HAVING count(*) >= 2
+"""
+
+USD_VALUE_CHECK_SQL = f"""
+WITH {_DEDUP}, hp AS ({COIN_PRICE_HOURLY_SQL}),
+j AS (SELECT d.*, hp.price_usd AS price, d.value_satoshi / 1e8 * hp.price_usd AS expected_usd
+      FROM dedup d LEFT JOIN hp ON hp.hour = date_trunc('hour', d.ts)),
+k AS (SELECT *, CASE WHEN value_usd IS NULL AND price IS NOT NULL THEN 'missing_usd'
+                     WHEN value_usd IS NOT NULL AND price IS NULL THEN 'no_price'
+                     WHEN value_usd IS NOT NULL AND price IS NOT NULL AND abs(value_usd - expected_usd) > 0.05 * expected_usd
+                     THEN 'mismatch' END AS reason FROM j)
+SELECT tx_hash, output_index, ts, value_satoshi, value_usd, expected_usd, reason FROM k WHERE reason IS NOT NULL
+"""
+
+EVENT_WINDOW_METRICS_SQL = f"""
+WITH {_DEDUP},
+daily AS (SELECT CAST(ts AS DATE) AS day, count(*) AS transfers, count(DISTINCT src_id) AS senders, sum(value_usd) AS usd
+          FROM dedup GROUP BY 1),
+ev AS (SELECT DISTINCT event_id, event_date FROM market_events),
+grid AS (SELECT event_id, CAST(o AS INTEGER) AS day_offset, CAST(event_date + CAST(o AS INTEGER) AS DATE) AS day
+         FROM ev, range(-7, 8) r(o))
+SELECT g.event_id, g.day_offset, g.day, CAST(coalesce(d.transfers, 0) AS BIGINT) AS transfers,
+       CAST(coalesce(d.senders, 0) AS BIGINT) AS senders, coalesce(d.usd, 0.0) AS usd_volume
+FROM grid g LEFT JOIN daily d ON d.day = g.day
+"""
+
+_NORMALISED = """
+norm AS (
+  SELECT address AS raw, entity_id, kind, first_seen,
+         CASE WHEN lower(substr(regexp_replace(address, '^\\s+|\\s+$', '', 'g'), 1, 3)) = 'bc1'
+              THEN lower(regexp_replace(address, '^\\s+|\\s+$', '', 'g'))
+              ELSE regexp_replace(address, '^\\s+|\\s+$', '', 'g') END AS a
+  FROM addresses
+),
+checked AS (
+  SELECT *, CASE
+    WHEN NOT (a LIKE '1%' OR a LIKE '3%' OR a LIKE 'bc1q%' OR a LIKE 'bc1p%') THEN 'bad_prefix'
+    WHEN (a LIKE '1%' OR a LIKE '3%') AND NOT (length(a) BETWEEN 26 AND 35) THEN 'bad_length'
+    WHEN a LIKE 'bc1q%' AND length(a) NOT IN (42, 62) THEN 'bad_length'
+    WHEN a LIKE 'bc1p%' AND length(a) <> 62 THEN 'bad_length'
+    WHEN (a LIKE '1%' OR a LIKE '3%') AND NOT regexp_full_match(a, '[123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz]+') THEN 'bad_chars'
+    WHEN a LIKE 'bc1%' AND NOT regexp_full_match(substr(a, 4), '[qpzry9x8gf2tvdw0s3jn54khce6mua7l]*') THEN 'bad_chars'
+  END AS reason FROM norm
+)"""
+
+ADDRESS_VALIDATION_SQL = f"""
+WITH {_NORMALISED}
+SELECT raw AS address, entity_id, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+ADDRESS_ENTITY_MAP_SQL = f"""
+WITH {_NORMALISED}
+SELECT a AS address,
+       CASE WHEN count(DISTINCT entity_id) = 1 THEN min(entity_id) END AS entity_id,
+       count(DISTINCT entity_id) > 1 AS conflicting,
+       CASE WHEN count(DISTINCT kind) = 1 THEN min(kind) END AS kind,
+       min(first_seen) AS first_seen
+FROM checked WHERE reason IS NULL GROUP BY a
+"""
+
+ENTITY_ADDRESS_SUMMARY_SQL = f"""
+WITH m AS ({ADDRESS_ENTITY_MAP_SQL})
+SELECT entity_id, CAST(count(*) AS BIGINT) AS addresses, CAST(count(DISTINCT kind) AS BIGINT) AS kinds,
+       min(first_seen) AS first_seen
+FROM m WHERE entity_id IS NOT NULL GROUP BY entity_id
+"""
+
+METRIC_PRICE_CORRELATION_SQL = f"""
+WITH {_EDGES}, {_RES_EDGES}, {_RETURNS},
+ends AS (SELECT snapshot, src AS id, 1 AS e FROM redges WHERE resolution = 'hour'
+         UNION ALL SELECT snapshot, dst, 0 FROM redges WHERE resolution = 'hour'),
+m AS (SELECT snapshot, CAST(sum(e) AS DOUBLE) AS edges, CAST(count(DISTINCT id) AS DOUBLE) AS vertices FROM ends GROUP BY 1),
+md AS (SELECT *, edges / nullif(vertices * (vertices - 1), 0) AS density,
+              strptime(snapshot, '%Y-%m-%d-%H') AS hour FROM m),
+l AS (SELECT 'edges' AS metric, edges AS v, r FROM md JOIN ret USING (hour)
+      UNION ALL SELECT 'vertices', vertices, r FROM md JOIN ret USING (hour)
+      UNION ALL SELECT 'density', density, r FROM md JOIN ret USING (hour)),
+names AS (SELECT * FROM (VALUES ('edges'), ('vertices'), ('density')) t(metric)),
+agg AS (SELECT metric, count(*) AS hours, covar_pop(v, r) AS c, stddev_pop(v) AS sv, stddev_pop(r) AS sr
+        FROM l WHERE v IS NOT NULL GROUP BY metric)
+SELECT n.metric, CAST(coalesce(hours, 0) AS BIGINT) AS hours,
+       CASE WHEN hours >= 2 AND sv <> 0 AND sr <> 0 THEN c / (sv * sr) END AS pearson
+FROM names n LEFT JOIN agg USING (metric)
+"""
