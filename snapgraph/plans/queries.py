@@ -13,6 +13,7 @@ from snapgraph.operators import transfers as transfers_ops
 from snapgraph.operators import (
     addresses,
     clustering,
+    components,
     degrees,
     distributions,
     graph,
@@ -375,3 +376,19 @@ def address_entity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entity_address_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return addresses.entity_address_summary(addresses.address_entity_map(read_table(spark, tables_dir, "addresses")))
+
+
+def weak_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return components.weak_components(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
+
+
+def component_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return components.component_summary(weak_components(spark, tables_dir))
+
+
+def strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return components.strong_components(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
+
+
+def k_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return components.core_numbers(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
