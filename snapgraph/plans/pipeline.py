@@ -42,9 +42,19 @@ def delivered_snapshots(files: DataFrame, resolution: str) -> DataFrame:
     )
 
 
-def _compute_into(
-    store: MetricStore, raw_edges: DataFrame, resolution: str, snapshots: DataFrame, run_id: str
+def compute_snapshots(
+    store: MetricStore,
+    raw_edges: DataFrame,
+    resolution: str,
+    snapshots: DataFrame,
+    run_id: str,
+    commit: bool = True,
 ) -> None:
+    """Write the three metric tables of ``snapshots`` as run ``run_id``, then commit them.
+
+    With ``commit=False`` the tables are written but stay invisible, as after
+    a run that stopped before its commit.
+    """
     edges = clean_edges(raw_edges, resolution).join(snapshots, "snapshot", "left_semi")
     vm = vertex_metrics(edges.select("snapshot", "src", "dst")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -57,7 +67,8 @@ def _compute_into(
         store.write_table("scalar", snapshot_metrics(vm), run_id)
     finally:
         vm.unpersist()
-    store.commit(snapshots, run_id)
+    if commit:
+        store.commit(snapshots, run_id)
 
 
 def compute_snapshot_metrics(
@@ -79,7 +90,7 @@ def compute_snapshot_metrics(
         clean_edges(raw_edges, resolution).select("snapshot").distinct()
     ).distinct()
     run_id = new_run_id()
-    _compute_into(store, raw_edges, resolution, snapshots, run_id)
+    compute_snapshots(store, raw_edges, resolution, snapshots, run_id)
     return store.read_table("scalar").select(*SCALAR_COLUMNS)
 
 
@@ -148,7 +159,7 @@ def resume_snapshot_metrics(
     todo = wanted.join(store.committed(), "snapshot", "left_anti").persist()
     try:
         if not todo.isEmpty():
-            _compute_into(store, raw_edges, resolution, todo, new_run_id())
+            compute_snapshots(store, raw_edges, resolution, todo, new_run_id())
     finally:
         todo.unpersist()
     return store.read_table("scalar").select(*SCALAR_COLUMNS)
@@ -189,7 +200,7 @@ def refresh_snapshots(
             snaps = affected.where(F.col("resolution") == res).select("snapshot")
             if snaps.isEmpty():
                 continue
-            _compute_into(store, raw_edges, res, snaps, new_run_id())
+            compute_snapshots(store, raw_edges, res, snaps, new_run_id())
             results.append(
                 store.read_table("scalar").join(snaps, "snapshot", "left_semi").select(*SCALAR_COLUMNS)
             )

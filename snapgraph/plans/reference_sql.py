@@ -531,3 +531,8 @@ SELECT n.metric, CAST(coalesce(hours, 0) AS BIGINT) AS hours,
        CASE WHEN hours >= 2 AND sv <> 0 AND sr <> 0 THEN c / (sv * sr) END AS pearson
 FROM names n LEFT JOIN agg USING (metric)
 """
+
+SNAPSHOT_METRICS_SQL = f"""
+WITH {_EDGES}, {_SCALAR}
+SELECT snapshot, vertices, edges, global_cc, average_cc, density FROM scalar
+"""
