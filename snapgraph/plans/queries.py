@@ -392,3 +392,18 @@ def strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def k_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components.core_numbers(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
+
+
+def event_detection_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on days before 2021, store the model and its ROC AUC on 2021, return 2021's scores."""
+    from snapgraph.operators.events import event_detection
+    from snapgraph.sources.storage import new_work_dir
+
+    work = new_work_dir(spark, "event-model")
+    scored, auc = event_detection(
+        transfers_ops.dedup_transfers(_transfers(spark, tables_dir)),
+        read_table(spark, tables_dir, "market_events"),
+        f"{work}/model",
+    )
+    spark.createDataFrame([(auc,)], "roc_auc double").write.mode("overwrite").parquet(f"{work}/evaluation")
+    return scored
