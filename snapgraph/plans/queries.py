@@ -407,3 +407,34 @@ def event_detection_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     spark.createDataFrame([(auc,)], "roc_auc double").write.mode("overwrite").parquet(f"{work}/evaluation")
     return scored
+
+
+def approx_betweenness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Betweenness of every vertex estimated from 64 sampled sources per snapshot."""
+    from snapgraph.operators.betweenness import approx_betweenness as _betweenness
+
+    return _betweenness(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
+
+
+def vertex_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 16-dimensional fast-random-projection embedding of every entity per snapshot."""
+    from snapgraph.operators.embeddings import fastrp_embeddings
+
+    return fastrp_embeddings(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
+
+
+def gnn_event_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every snapshot for a market event with a graph convolution read out per snapshot.
+
+    Trains on the snapshots that end before 2021, stores the model and its ROC
+    AUC on the later snapshots beside it, and returns every snapshot's score.
+    """
+    from snapgraph.operators.graph_events import snapshot_event_scores
+    from snapgraph.sources.storage import new_work_dir
+
+    work = new_work_dir(spark, "snapshot-event-model")
+    scored, auc = snapshot_event_scores(
+        _edges(spark, tables_dir), read_table(spark, tables_dir, "market_events"), f"{work}/model"
+    )
+    spark.createDataFrame([(auc,)], "roc_auc double").write.mode("overwrite").parquet(f"{work}/evaluation")
+    return scored
