@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapgraph.operators.graph import K, neighbour_counts, undirected_pairs
+from snapgraph.sources.storage import materialize, new_work_dir
 
 
 def oriented_pairs(pairs: DataFrame) -> DataFrame:
@@ -36,9 +37,17 @@ def oriented_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def triangle_list(edges: DataFrame) -> DataFrame:
-    """Every triangle once: ``(snapshot, u, v, w)`` with u the lowest-ranked corner."""
-    o = oriented_pairs(undirected_pairs(edges))
+def triangle_list(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Every triangle once: ``(snapshot, u, v, w)`` with u the lowest-ranked corner.
+
+    The oriented pairs feed both sides of the wedge join and the closing
+    join; they are written once to the shared checkpoint folder so that the
+    edge scan, the pair deduplication and the rank joins run once, not three
+    times.
+    """
+    spark = edges.sparkSession
+    work = work_dir or new_work_dir(spark, "triangles")
+    o = materialize(oriented_pairs(undirected_pairs(edges)), f"{work}/oriented")
     first = o.select("snapshot", "u", F.col("v").alias("v"), F.col("kv").alias("kv1"))
     second = o.select("snapshot", "u", F.col("v").alias("w"), F.col("kv").alias("kw"))
     lower = (F.col("kv1") < F.col("kw")) | ((F.col("kv1") == F.col("kw")) & (F.col("v") < F.col("w")))

@@ -94,16 +94,24 @@ def _vertex_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vertex_metrics(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
 
 
+def _stored_metric_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kept metric values, written once because every report reads them more than once."""
+    from snapgraph.sources.storage import materialize, new_work_dir
+
+    values = distributions.metric_values(_vertex_metrics(spark, tables_dir))
+    return materialize(values, f"{new_work_dir(spark, 'metric-values')}/values")
+
+
 def metric_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distributions.metric_values(_vertex_metrics(spark, tables_dir))
 
 
 def metric_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.metric_histogram(distributions.metric_values(_vertex_metrics(spark, tables_dir)))
+    return distributions.metric_histogram(_stored_metric_values(spark, tables_dir))
 
 
 def metric_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.metric_stats(distributions.metric_values(_vertex_metrics(spark, tables_dir)))
+    return distributions.metric_stats(_stored_metric_values(spark, tables_dir))
 
 
 def vertex_feature_table(edges: DataFrame) -> DataFrame:
@@ -132,8 +140,7 @@ def centrality_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def centrality_mutual_information(spark: SparkSession, tables_dir: str) -> DataFrame:
-    values = distributions.metric_values(_vertex_metrics(spark, tables_dir))
-    return distributions.mutual_information(distributions.metric_bins(values))
+    return distributions.mutual_information(distributions.metric_bins(_stored_metric_values(spark, tables_dir)))
 
 
 def _store_root(spark: SparkSession) -> str:
