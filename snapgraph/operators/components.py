@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.operators.graph import K, directed_pairs, undirected_pairs, vertices
-from snapgraph.sources.storage import new_work_dir
+from snapgraph.sources.storage import new_work_dir, path_exists
 
 
 class NoConvergence(RuntimeError):
@@ -117,7 +117,9 @@ def core_numbers(edges: DataFrame, max_rounds: int = 500, work_dir: str | None =
     Each vertex starts at its neighbour count and repeatedly lowers its
     estimate to the h-index of its neighbours' estimates (Montresor, De
     Pellegrini and Miorandi, "Distributed k-Core Decomposition", 2013); the
-    fixed point is the core number.  The h-index is computed from counts per
+    fixed point is the core number.  A round recomputes only the neighbours of
+    vertices whose estimate changed in the round before; any other vertex
+    would get the same h-index again.  The h-index is computed from counts per
     (vertex, estimate) and a running count over the few distinct estimates of
     a vertex, so a hub's neighbours are never gathered into one list.
     """
@@ -127,8 +129,13 @@ def core_numbers(edges: DataFrame, max_rounds: int = 500, work_dir: str | None =
     adj = _round_table(_both_ways(pairs), work, "adjacency", 0)
     est = adj.groupBy("snapshot", F.col("x").alias("id")).agg(F.count(F.lit(1)).alias("core"))
     est = _round_table(est, work, "core", 0)
+    changed = est.select("snapshot", F.col("id").alias("y"))
     for i in range(1, max_rounds + 1):
-        nb = adj.join(est.select("snapshot", F.col("id").alias("y"), F.col("core").alias("e")), ["snapshot", "y"])
+        # Only a vertex with a neighbour whose estimate changed can change.
+        active = adj.join(changed, ["snapshot", "y"], "left_semi").select("snapshot", "x").distinct()
+        nb = adj.join(active, ["snapshot", "x"], "left_semi").join(
+            est.select("snapshot", F.col("id").alias("y"), F.col("core").alias("e")), ["snapshot", "y"]
+        )
         per_value = nb.groupBy("snapshot", F.col("x").alias("id"), "e").agg(F.count(F.lit(1)).alias("c"))
         w = Window.partitionBy(*K).orderBy(F.col("e").desc()).rowsBetween(Window.unboundedPreceding, 0)
         h = (
@@ -136,11 +143,13 @@ def core_numbers(edges: DataFrame, max_rounds: int = 500, work_dir: str | None =
             .groupBy(*K)
             .agg(F.max(F.least(F.col("e"), F.col("atleast"))).alias("h"))
         )
-        new = est.join(h, K).select(*K, F.least(F.col("core"), F.col("h")).alias("core"), F.col("core").alias("old"))
+        new = est.join(h, K, "left").select(
+            *K, F.least(F.col("core"), F.coalesce(F.col("h"), F.col("core"))).alias("core"), F.col("core").alias("old")
+        )
         new = _round_table(new, work, "core", i)
-        changed = not new.where(F.col("core") != F.col("old")).isEmpty()
         est = new.select(*K, "core")
-        if not changed:
+        changed = new.where(F.col("core") != F.col("old")).select("snapshot", F.col("id").alias("y"))
+        if changed.isEmpty():
             break
     else:
         raise NoConvergence(f"core numbers did not converge in {max_rounds} rounds")
@@ -224,7 +233,11 @@ def strong_components(edges: DataFrame, max_rounds: int = 1000, work_dir: str |
         remaining = _round_table(remaining.join(found, K, "left_anti"), work, "remaining", step)
     if not done_parts:
         return spark.createDataFrame([], "snapshot string, id bigint, component bigint")
-    out = done_parts[0]
-    for p in done_parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # Every phase wrote its labels under one of two folders; read them whole
+    # instead of chaining one union per phase.
+    parts = [
+        spark.read.parquet(f"{work}/labels_{tag}").select(*K, "component")
+        for tag in ("trim", "scc")
+        if path_exists(spark, f"{work}/labels_{tag}")
+    ]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
