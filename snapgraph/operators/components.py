@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.operators.graph import K, directed_pairs, undirected_pairs, vertices
-from snapgraph.sources.storage import new_work_dir, path_exists
+from snapgraph.sources.storage import new_work_dir, path_exists, write_and_count
 
 
 class NoConvergence(RuntimeError):
@@ -146,11 +146,13 @@ def core_numbers(edges: DataFrame, max_rounds: int = 500, work_dir: str | None =
         new = est.join(h, K, "left").select(
             *K, F.least(F.col("core"), F.coalesce(F.col("h"), F.col("core"))).alias("core"), F.col("core").alias("old")
         )
-        new = _round_table(new, work, "core", i)
+        path = f"{work}/core/round={i}"
+        moved = write_and_count(new, path, F.col("core") != F.col("old"))
+        new = spark.read.parquet(path)
         est = new.select(*K, "core")
-        changed = new.where(F.col("core") != F.col("old")).select("snapshot", F.col("id").alias("y"))
-        if changed.isEmpty():
+        if moved == 0:
             break
+        changed = new.where(F.col("core") != F.col("old")).select("snapshot", F.col("id").alias("y"))
     else:
         raise NoConvergence(f"core numbers did not converge in {max_rounds} rounds")
     return vertices(edges).join(est, K, "left").select(

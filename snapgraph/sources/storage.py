@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _OWN_ROOTS: dict[int, str] = {}
 
@@ -50,6 +51,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_and_count(df: DataFrame, path: str, condition: Column | None = None) -> int:
+    """Write ``df`` as Parquet at ``path``; return how many written rows meet ``condition``.
+
+    The count is observed while the rows are written, so an iterative job
+    learns whether to go on without a second pass over the round's output.
+    """
+    obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    hit = F.lit(True) if condition is None else condition
+    df.observe(obs, F.count_if(hit).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(obs.get["rows"])
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete ``path``, a folder this run created under the shared root."""
     jvm = spark.sparkContext._jvm
