@@ -205,3 +205,24 @@ def test_queries_run_on_odd_tables(spark, data_root):
     emb = q.vertex_embeddings(spark, odd)
     assert emb.count() == verts
     assert emb.where(F.size("embedding") != 16).isEmpty()
+
+
+def test_salted_hubs_give_the_same_answers(spark):
+    from snapgraph.operators.pagerank import pagerank
+    from snapgraph.operators.skew import hot_sources
+
+    # Vertex 1 sends to every other vertex; a few other links close paths.
+    hub = [(1, v) for v in range(2, 40)] + [(v, v + 1) for v in range(2, 20)] + [(30, 1), (5, 1)]
+    graphs = {"hub": hub, "random": _random_graph(5)}
+    df = _edges_frame(spark, graphs)
+    links = B.simple_directed_links(df)
+    hot = {(r.snapshot, r.src): r.buckets for r in hot_sources(links, "src", hot_rows=4).collect()}
+    assert hot[("hub", 1)] > 1
+    plain = {(r.snapshot, r.id): r.pagerank for r in pagerank(df).collect()}
+    salted = {(r.snapshot, r.id): r.pagerank for r in pagerank(df, hot_rows=4).collect()}
+    assert plain.keys() == salted.keys()
+    assert all(salted[k] == pytest.approx(plain[k], rel=1e-12) for k in plain)
+    got = {(r.snapshot, r.id): r.betweenness for r in B.approx_betweenness(df, 1000, hot_rows=4).collect()}
+    for name, edges in graphs.items():
+        for v, value in _brandes(edges).items():
+            assert got[(name, v)] == pytest.approx(value, rel=1e-9, abs=1e-9)
