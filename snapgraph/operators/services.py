@@ -22,19 +22,25 @@ def resolve_tags(tags: DataFrame) -> DataFrame:
     """One current tag per entity: latest ``tagged_at``, then smaller name, then smaller source.
 
     ``tag_count`` counts the entity's distinct tag rows; exact repeats count once.
+    Two aggregates choose the winner, both combined map-side: the smallest
+    (name, source) per entity and instant, then the latest instant per
+    entity.  An entity with very many tag rows is never sorted in one task.
     """
     distinct = tags.select("entity_id", "name", "category", "tag_source", "confidence", "tagged_at").distinct()
-    w = Window.partitionBy("entity_id").orderBy(*_tag_order())
-    ranked = distinct.withColumn("_rn", F.row_number().over(w)).withColumn(
-        "tag_count", F.count(F.lit(1)).over(Window.partitionBy("entity_id"))
+    per_instant = distinct.groupBy("entity_id", "tagged_at").agg(
+        F.min(F.struct("name", "tag_source", "category", "confidence")).alias("best"),
+        F.count(F.lit(1)).alias("rows"),
     )
-    return ranked.where(F.col("_rn") == 1).select(
+    per_entity = per_instant.groupBy("entity_id").agg(
+        F.max(F.struct("tagged_at", "best")).alias("w"), F.sum("rows").alias("tag_count")
+    )
+    return per_entity.select(
         "entity_id",
-        "name",
-        normalise_category("category").alias("category"),
-        "tag_source",
-        "confidence",
-        "tagged_at",
+        F.col("w.best.name").alias("name"),
+        normalise_category("w.best.category").alias("category"),
+        F.col("w.best.tag_source").alias("tag_source"),
+        F.col("w.best.confidence").alias("confidence"),
+        F.col("w.tagged_at").alias("tagged_at"),
         F.col("tag_count").cast("long").alias("tag_count"),
     )
 
