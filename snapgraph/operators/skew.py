@@ -7,10 +7,13 @@ round.  Here each source with more than ``hot_rows`` links gets
 ``ceil(rows / hot_rows)`` buckets (at most ``max_buckets``); its links are
 spread over them by a hash of the destination, and rows of the other side
 of the join that belong to a hot source are copied once per bucket.  Cold
-sources keep bucket 0, so the common case costs one extra integer column.
+sources keep bucket 0.  When no source is hot, which is the common case,
+no join is added at all: every row gets bucket 0.
 
-The hot list has at most ``m / hot_rows`` rows.  It is broadcast only when
-it is counted to be below ``broadcast_rows``; otherwise it joins by shuffle.
+The hot list has at most ``m / hot_rows`` rows.  It is written once to the
+job's work folder, so the rounds that reuse it never recount the links, and
+broadcast only when it is counted to be below ``broadcast_rows``; otherwise
+it joins by shuffle.
 """
 
 from __future__ import annotations
@@ -29,8 +32,13 @@ def hot_sources(
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
     broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """``(snapshot, <key>, buckets)`` for every source with more than ``hot_rows`` links."""
+    path: str | None = None,
+) -> DataFrame | None:
+    """``(snapshot, <key>, buckets)`` for every source with more than ``hot_rows`` links.
+
+    ``None`` when there is no such source.  With ``path`` the list is written
+    there and read back, so later uses do not recompute it from ``links``.
+    """
     hot = (
         links.groupBy("snapshot", key)
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -41,13 +49,19 @@ def hot_sources(
             F.least(F.lit(max_buckets), F.ceil(F.col("rows") / F.lit(hot_rows))).cast("int").alias("buckets"),
         )
     )
-    if hot.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return F.broadcast(hot)
-    return hot
+    if path is not None:
+        hot.write.mode("overwrite").parquet(path)
+        hot = links.sparkSession.read.parquet(path)
+    rows = hot.limit(broadcast_rows + 1).count()
+    if rows == 0:
+        return None
+    return F.broadcast(hot) if rows <= broadcast_rows else hot
 
 
-def salt_links(links: DataFrame, hot: DataFrame, key: str = "src", spread: str = "dst") -> DataFrame:
+def salt_links(links: DataFrame, hot: DataFrame | None, key: str = "src", spread: str = "dst") -> DataFrame:
     """``links`` plus ``salt``: a hot source's bucket chosen by a hash of ``spread``, else 0."""
+    if hot is None:
+        return links.withColumn("salt", F.lit(0))
     return links.join(hot, ["snapshot", key], "left").select(
         *links.columns,
         F.when(F.col("buckets").isNull(), F.lit(0))
@@ -57,8 +71,10 @@ def salt_links(links: DataFrame, hot: DataFrame, key: str = "src", spread: str =
     )
 
 
-def spread_rows(rows: DataFrame, hot: DataFrame, key: str = "src") -> DataFrame:
+def spread_rows(rows: DataFrame, hot: DataFrame | None, key: str = "src") -> DataFrame:
     """``rows`` plus ``salt``: one copy per bucket for a hot ``key``, bucket 0 otherwise."""
+    if hot is None:
+        return rows.withColumn("salt", F.lit(0))
     return rows.join(hot, ["snapshot", key], "left").select(
         *rows.columns,
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("salt"),
