@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapgraph.functions.paths import resolution_of, snapshot_of
+from snapgraph.sources.storage import arrow_filesystem
 from snapgraph.sources.tables import read_table
 
 # Columns of a delivered edge file, with ids read as 64-bit whether stored as
@@ -35,17 +36,12 @@ CLEAN_EDGE_COLUMNS = ["resolution", "snapshot", "src", "dst", "value_satoshi", "
 
 
 def _footer_columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
     for pdf in batches:
         cols = []
         for path in pdf["path"]:
-            if path.startswith("file:"):
-                fs, local = pafs.LocalFileSystem(), path[5:].lstrip("/")
-                local = "/" + local
-            else:
-                fs, local = pafs.FileSystem.from_uri(path)
+            fs, local = arrow_filesystem(path)
             with fs.open_input_file(local) as fh:
                 cols.append(",".join(pq.read_schema(fh).names))
         yield pd.DataFrame({"path": pdf["path"], "columns": cols})

@@ -63,6 +63,20 @@ def write_and_count(df: DataFrame, path: str, condition: Column | None = None) -
     return int(obs.get["rows"])
 
 
+def arrow_filesystem(uri: str):
+    """PyArrow's file system for ``uri`` and the path within it.
+
+    For tasks that write or read plain files.  PyArrow knows S3 as ``s3://``,
+    which Hadoop calls ``s3a://`` or ``s3n://``, and Hadoop writes local paths
+    with a single slash after ``file:``.
+    """
+    import re
+
+    import pyarrow.fs as pafs
+
+    return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "/", re.sub(r"^s3[an]://", "s3://", uri)))
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete ``path``, a folder this run created under the shared root."""
     jvm = spark.sparkContext._jvm
