@@ -9,11 +9,13 @@ whether another round is needed.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.operators.graph import K, directed_pairs, undirected_pairs, vertices
-from snapgraph.sources.storage import new_work_dir, path_exists, write_and_count
+from snapgraph.sources.storage import materialize, new_work_dir, path_exists, remove_own, write_and_count
 
 
 class NoConvergence(RuntimeError):
@@ -21,9 +23,7 @@ class NoConvergence(RuntimeError):
 
 
 def _round_table(df: DataFrame, work: str, name: str, i: int) -> DataFrame:
-    path = f"{work}/{name}/round={i}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return materialize(df, f"{work}/{name}/round={i}")
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
@@ -83,6 +83,7 @@ def weak_components(edges: DataFrame, max_rounds: int = 200, work_dir: str | Non
     e = _round_table(e, work, "edges", 0)
     for i in range(1, max_rounds + 1):
         e = _round_table(_small_star(_large_star(e)), work, "edges", i)
+        remove_own(spark, f"{work}/edges/round={i - 1}")
         if _is_star_forest(e):
             break
     else:
@@ -111,7 +112,7 @@ def component_summary(components: DataFrame) -> DataFrame:
     )
 
 
-def core_numbers(edges: DataFrame, max_rounds: int = 500, work_dir: str | None = None) -> DataFrame:
+def core_numbers(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``(snapshot, id, core)`` in the simple undirected graph; 0 without a neighbour.
 
     Each vertex starts at its neighbour count and repeatedly lowers its
@@ -130,7 +131,7 @@ def core_numbers(edges: DataFrame, max_rounds: int = 500, work_dir: str | None =
     est = adj.groupBy("snapshot", F.col("x").alias("id")).agg(F.count(F.lit(1)).alias("core"))
     est = _round_table(est, work, "core", 0)
     changed = est.select("snapshot", F.col("id").alias("y"))
-    for i in range(1, max_rounds + 1):
+    for i in itertools.count(1):
         # Only a vertex with a neighbour whose estimate changed can change.
         active = adj.join(changed, ["snapshot", "y"], "left_semi").select("snapshot", "x").distinct()
         nb = adj.join(active, ["snapshot", "x"], "left_semi").join(
@@ -150,17 +151,16 @@ def core_numbers(edges: DataFrame, max_rounds: int = 500, work_dir: str | None =
         moved = write_and_count(new, path, F.col("core") != F.col("old"))
         new = spark.read.parquet(path)
         est = new.select(*K, "core")
+        remove_own(spark, f"{work}/core/round={i - 1}")
         if moved == 0:
             break
         changed = new.where(F.col("core") != F.col("old")).select("snapshot", F.col("id").alias("y"))
-    else:
-        raise NoConvergence(f"core numbers did not converge in {max_rounds} rounds")
     return vertices(edges).join(est, K, "left").select(
         *K, F.coalesce(F.col("core"), F.lit(0)).cast("long").alias("core")
     )
 
 
-def strong_components(edges: DataFrame, max_rounds: int = 1000, work_dir: str | None = None) -> DataFrame:
+def strong_components(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``(snapshot, id, component)``: the smallest id of each strongly connected component.
 
     Forward-backward colouring: every remaining vertex takes the smallest id
@@ -200,36 +200,34 @@ def strong_components(edges: DataFrame, max_rounds: int = 1000, work_dir: str |
             continue
         # Forward colouring: colour(v) = min id reaching v.
         colour = remaining.select(*K, F.col("id").alias("c"))
-        for i in range(max_rounds):
+        for i in itertools.count():
             incoming = live.join(colour.select("snapshot", F.col("id").alias("src"), "c"), ["snapshot", "src"]).groupBy(
                 "snapshot", F.col("dst").alias("id")
             ).agg(F.min("c").alias("cin"))
             nxt = colour.join(incoming, K, "left").select(
                 *K, F.least(F.col("c"), F.coalesce(F.col("cin"), F.col("c"))).alias("c"), F.col("c").alias("old")
             )
-            nxt = _round_table(nxt, work, "colour", step * 10_000 + i)
+            nxt = _round_table(nxt, work, f"colour-{step}", i)
             colour = nxt.select(*K, "c")
+            if i:
+                remove_own(spark, f"{work}/colour-{step}/round={i - 1}")
             if nxt.where(F.col("c") != F.col("old")).isEmpty():
                 break
-        else:
-            raise NoConvergence("strong components: colouring did not converge")
         # Backward reach from each root within its colour.
         same = live.join(colour.select("snapshot", F.col("id").alias("src"), F.col("c").alias("cs")), ["snapshot", "src"]).join(
             colour.select("snapshot", F.col("id").alias("dst"), F.col("c").alias("cd")), ["snapshot", "dst"]
         ).where(F.col("cs") == F.col("cd")).select("snapshot", "src", "dst", F.col("cs").alias("c"))
         same = _round_table(same, work, "same", step)
         reached = colour.where(F.col("c") == F.col("id")).select(*K)
-        for i in range(max_rounds):
+        for i in itertools.count():
             back = same.join(reached.select("snapshot", F.col("id").alias("dst")), ["snapshot", "dst"], "left_semi").select(
                 "snapshot", F.col("src").alias("id")
             )
-            grown = _round_table(reached.unionByName(back).distinct(), work, "reached", step * 10_000 + i)
+            grown = _round_table(reached.unionByName(back).distinct(), work, f"reached-{step}", i)
             if grown.count() == reached.count():
                 reached = grown
                 break
             reached = grown
-        else:
-            raise NoConvergence("strong components: backward search did not converge")
         found = reached.join(colour, K).select(*K, F.col("c").alias("component"))
         label(found, "scc")
         remaining = _round_table(remaining.join(found, K, "left_anti"), work, "remaining", step)

@@ -16,7 +16,7 @@ FEED_PREFERENCE = ["feed_a", "feed_b"]
 def hourly_price(prices: DataFrame, preference: list[str] = FEED_PREFERENCE) -> DataFrame:
     """``(hour, price_usd, price_source)``: the preferred feed's mean reading per UTC hour."""
     rank = F.coalesce(
-        F.array_position(F.array(*[F.lit(p) for p in preference]), F.col("price_source")),
+        F.nullif(F.array_position(F.array(*[F.lit(p) for p in preference]), F.col("price_source")), F.lit(0)),
         F.lit(len(preference) + 1),
     )
     per_feed = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def normalise_category(c: Column | str) -> Column:
     """Trim, lower-case and join inner runs of white space with one underscore."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.lower(F.trim(col)), r"\s+", "_")
+    return F.regexp_replace(F.lower(F.regexp_replace(col, r"^\s+|\s+$", "")), r"\s+", "_")
 
 
 def _tag_order() -> list[Column]:

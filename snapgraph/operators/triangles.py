@@ -89,30 +89,3 @@ def triangle_totals(edges: DataFrame) -> DataFrame:
     return snaps.join(per_snapshot, "snapshot", "left").select(
         "snapshot", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles")
     )
-
-
-def estimated_triangle_totals(edges: DataFrame, exact_pairs: int = 50_000_000, seed: int = 7) -> DataFrame:
-    """Triangle totals per snapshot; exact when affordable, sampled when not.
-
-    A snapshot with at most ``exact_pairs`` simple edges is counted exactly.
-    A larger one keeps each simple edge with probability
-    p = exact_pairs / pairs, chosen by a hash of the edge so every task agrees;
-    a triangle survives with probability p^3, so the surviving count divided
-    by p^3 is unbiased (Tsourakakis et al., "DOULION", 2009).  Every snapshot
-    with edges gets a row; nothing is capped.
-    """
-    pairs = undirected_pairs(edges)
-    sizes = pairs.groupBy("snapshot").agg(F.count(F.lit(1)).alias("m"))
-    p = F.least(F.lit(1.0), F.lit(float(exact_pairs)) / F.col("m"))
-    rates = sizes.select("snapshot", p.alias("p"))
-    u = (F.abs(F.xxhash64("snapshot", "a", "b", F.lit(seed))) % F.lit(1_000_000)) / F.lit(1_000_000.0)
-    sampled = pairs.join(rates, "snapshot").where((F.col("p") >= 1.0) | (u < F.col("p")))
-    found = triangle_list(sampled.select("snapshot", F.col("a").alias("src"), F.col("b").alias("dst")))
-    totals = found.groupBy("snapshot").agg(F.count(F.lit(1)).alias("t"))
-    snaps = edges.select("snapshot").distinct().join(rates, "snapshot", "left")
-    return snaps.join(totals, "snapshot", "left").select(
-        "snapshot",
-        (F.coalesce(F.col("t"), F.lit(0)) / F.pow(F.coalesce(F.col("p"), F.lit(1.0)), 3)).cast("double").alias(
-            "est_triangles"
-        ),
-    )

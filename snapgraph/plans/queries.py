@@ -276,7 +276,8 @@ def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return triangles.estimated_triangle_totals(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
+    totals = triangles.triangle_totals(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
+    return totals.select("snapshot", F.col("triangles").cast("double").alias("est_triangles"))
 
 
 def _transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,7 +330,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_transfer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transfers_ops.entity_transfer_history(transfers_ops.dedup_transfers(_transfers(spark, tables_dir)))
+    return transfers_ops.entity_transfer_history(transfers_ops.dedup_transfers(_transfers(spark, tables_dir), transfers_ops.AMOUNT_COLUMNS))
 
 
 def approx_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,7 +338,7 @@ def approx_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heavy_receivers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transfers_ops.heavy_receivers(transfers_ops.dedup_transfers(_transfers(spark, tables_dir)))
+    return transfers_ops.heavy_receivers(transfers_ops.dedup_transfers(_transfers(spark, tables_dir), transfers_ops.AMOUNT_COLUMNS))
 
 
 def _hourly_price(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,7 +359,7 @@ def price_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def usd_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.usd_value_check(
-        transfers_ops.dedup_transfers(_transfers(spark, tables_dir)), _hourly_price(spark, tables_dir)
+        transfers_ops.dedup_transfers(_transfers(spark, tables_dir), transfers_ops.AMOUNT_COLUMNS), _hourly_price(spark, tables_dir)
     )
 
 
@@ -369,7 +370,7 @@ def metric_price_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfers_ops.event_window_metrics(
-        transfers_ops.dedup_transfers(_transfers(spark, tables_dir)), read_table(spark, tables_dir, "market_events")
+        transfers_ops.dedup_transfers(_transfers(spark, tables_dir), transfers_ops.AMOUNT_COLUMNS), read_table(spark, tables_dir, "market_events")
     )
 
 
@@ -408,7 +409,7 @@ def event_detection_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     work = new_work_dir(spark, "event-model")
     scored, auc = event_detection(
-        transfers_ops.dedup_transfers(_transfers(spark, tables_dir)),
+        transfers_ops.dedup_transfers(_transfers(spark, tables_dir), transfers_ops.AMOUNT_COLUMNS),
         read_table(spark, tables_dir, "market_events"),
         f"{work}/model",
     )

@@ -129,4 +129,7 @@ class MetricStore:
             df = reader.option("header", True).csv(path)
         else:
             df = reader.parquet(path)
-        return df.join(self.committed(log), ["snapshot", "run"], "left_semi").select(*cols)
+        # At most one current run per snapshot; naming them keeps superseded runs' folders unread.
+        committed = self.committed(log)
+        runs = [r["run"] for r in committed.select("run").distinct().collect()]
+        return df.where(F.col("run").isin(runs)).join(committed, ["snapshot", "run"], "left_semi").select(*cols)

@@ -97,30 +97,3 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath)]
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file at ``path`` (commit markers)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.rename(s, jvm.org.apache.hadoop.fs.Path(dst)))

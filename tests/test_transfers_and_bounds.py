@@ -76,15 +76,13 @@ def test_triangle_total_matches_exact_count(spark, small):
     assert got == {k: v / 3 for k, v in exact.items()}
 
 
-def test_sampled_triangle_estimate_is_close(spark):
-    from snapgraph.operators.triangles import estimated_triangle_totals
+def test_triangle_total_of_a_dense_graph_is_exact(spark):
+    from snapgraph.operators.triangles import triangle_totals
 
     n = 60
     rows = [("dense", i, j) for i in range(n) for j in range(i + 1, n)]
     edges = spark.createDataFrame(rows, "snapshot string, src bigint, dst bigint")
-    est = estimated_triangle_totals(edges, exact_pairs=len(rows) // 2).collect()[0]["est_triangles"]
-    true = n * (n - 1) * (n - 2) / 6
-    assert abs(est - true) <= 0.1 * true
+    assert triangle_totals(edges).collect()[0]["triangles"] == n * (n - 1) * (n - 2) // 6
 
 
 def test_stream_restart_does_not_double_count(spark, small, tmp_root):
