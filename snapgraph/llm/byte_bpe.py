@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapgraph.llm.words import Memo, pretokens
+from snapgraph.llm.words import Memo, in_small_parts, pretokens
 
 _MIX, _SPREAD, _MASK = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, (1 << 64) - 1
 
@@ -155,7 +155,7 @@ def _per_value(df: DataFrame, rank_path: str, method: str) -> Column:
 
     def convert(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = getattr(_codec(shared.value), method)
-        for values in batches:
+        for values in in_small_parts(batches):
             yield pd.Series([codec(v) for v in values], dtype=object)
 
     return F.pandas_udf(convert, "binary")

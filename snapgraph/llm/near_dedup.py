@@ -7,16 +7,16 @@ equal regions get equal darts in all texts.  The earliest dart per coordinate
 is the signature (Christiani, "DartMinHash", 2020): two texts agree in a
 coordinate with a probability equal to their weighted Jaccard similarity.
 
-Texts that agree in a whole band share a bucket.  Pairs are confirmed on the
-shingles themselves.  A bucket first compares its members with one of them.
-What that links needs no further comparison inside; only members of other
-components are then compared with the rest of the bucket.  Large groups of
-copies so cost one pair per member, and no pair of different components that
-shares a bucket goes unseen.
+Texts that agree in a whole band share a bucket.  All members of a bucket are
+compared on the shingles themselves, inside the tasks: a large bucket is cut
+into blocks, and each pair of blocks is one piece of work of bounded size.  A
+piece returns at most one link per member, enough to connect what is similar,
+so a group of thousands of copies never becomes a list of all its pairs.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapgraph.llm.words import Memo
+from snapgraph.llm.words import Memo, in_small_parts
 from snapgraph.operators.components import weak_components
 from snapgraph.sources.storage import materialize, new_work_dir
 
@@ -35,6 +35,8 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8, 20 bands of 5 coordinates miss a pair with probability 0.0004.
 BANDS, ROWS = 20, 5
 COORDINATES = BANDS * ROWS
+#: Members of a bucket that are compared with as many others at a time.
+BLOCK = 512
 EDGE_SIGNS = "\"'`.,;:!?()[]{}<>|*_-–—…«»“”‘’"
 
 
@@ -110,8 +112,8 @@ def _text_key(text: str, words: np.ndarray) -> bytes:
 
 
 def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    memo = Memo(_word_hash)
-    for texts in batches:
+    memo = Memo(_word_hash, 50_000)
+    for texts in in_small_parts(batches):
         keys, bands = [], []
         for text in texts:
             words = word_hashes(text, memo)
@@ -121,28 +123,69 @@ def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 
 def _regions(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    memo = Memo(_word_hash)
-    for texts in batches:
+    memo = Memo(_word_hash, 50_000)
+    for texts in in_small_parts(batches):
         words = [word_hashes(text, memo) for text in texts]
         yield pd.DataFrame(
             {
                 "text_key": list(map(_text_key, texts, words)),
-                "regions": [shingle_regions(w).view(np.int64) for w in words],
+                # Half of each hash is enough to tell a few thousand shingles apart.
+                "regions": [(shingle_regions(w) >> np.uint64(32)).astype(np.uint32).view(np.int32) for w in words],
             }
         )
 
 
-def _confirm(pairs: DataFrame, regions: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) whose weighted Jaccard similarity reaches ``similarity``."""
-    left = regions.select(F.col("node").alias("a"), F.col("regions").alias("of_a"))
-    right = regions.select(F.col("node").alias("b"), F.col("regions").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where(both >= similarity * (F.size("of_a") + F.size("of_b") - both))
-        .select("a", "b")
-    )
+def similar_texts(regions: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each text the first one that similar texts, step by step, connect it to."""
+    n, sizes = len(regions), np.array([len(r) for r in regions])
+    row = np.repeat(np.arange(n), sizes)
+    _, column, texts = np.unique(np.concatenate(regions), return_inverse=True, return_counts=True)
+    shared = texts[column] > 1
+    row, column = row[shared], column[shared]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((n, n), np.float32)
+    at = 0
+    while at < len(column):  # shingles a few thousand at a time, as columns of a 0/1 matrix
+        end = int(np.searchsorted(column, column[at] + 4096))
+        names, own = np.unique(column[at:end], return_inverse=True)
+        has = np.zeros((n, len(names)), np.float32)
+        has[row[at:end], own] = 1
+        both += has @ has.T
+        at = end
+    similar = both >= similarity * (sizes[:, None] + sizes - both)
+    np.fill_diagonal(similar, True)
+    first = np.arange(n)
+    while True:
+        reached = np.where(similar, first, n).min(axis=1)
+        if (reached == first).all():
+            return first
+        first = reached
+
+
+def _link(similarity: float):
+    """Links between the rows of each (band, low, high), which come in order."""
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = pd.DataFrame()
+        for batch in itertools.chain(batches, [None]):
+            rows = waiting if batch is None else pd.concat([waiting, batch], ignore_index=True)
+            if not len(rows):
+                continue
+            keys = rows[["band", "low", "high"]].to_numpy()
+            starts = np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(rows)]))
+            if batch is not None:
+                starts = starts[:-1]  # the last group may go on in the next batch
+            nodes, regions, found = rows["node"].to_numpy(), rows["regions"].to_list(), []
+            for a, b in itertools.pairwise(starts.tolist()):
+                first = nodes[a:b][similar_texts(regions[a:b], similarity)]
+                linked = first != nodes[a:b]
+                found.append(np.stack([first[linked], nodes[a:b][linked]], axis=1))
+            waiting = rows.iloc[starts[-1] :]
+            if found:
+                yield pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
+
+    return link
 
 
 def _components(links: DataFrame, work: str) -> DataFrame:
@@ -160,13 +203,12 @@ def near_duplicates(
     similarity: float = SIMILARITY,
     row: str | None = None,
 ) -> DataFrame:
-    """One row per row of ``docs``: id, class_id, class_size, links and kept.
+    """One row per row of ``docs``: id, class_id, class_size and kept.
 
     Texts are linked from ``similarity`` on, and a class is what links connect;
     texts with the same words always share one.  The row with the largest id
-    stays, and gives the class its id.  ``links`` counts the confirmed pairs of
-    different texts that this text is in.  A null text counts as empty; texts
-    without words are copies only when identical.  ``row`` may name a column with a unique number
+    stays, and gives the class its id.  A null text counts as empty; texts without
+    words are copies only when identical.  ``row`` may name a column with a unique number
     per row, which is then returned as well.
     """
     work = new_work_dir(docs.sparkSession, "near-duplicates")
@@ -185,68 +227,38 @@ def near_duplicates(
         f"{work}/texts",
     )
     buckets = texts.select("node", F.explode("bands").alias("band"))
-    centres = materialize(
-        buckets.groupBy("band").agg(F.min("node").alias("centre"), F.count(F.lit(1)).alias("size")).where(F.col("size") > 1),
-        f"{work}/centres",
-    )
-    members = materialize(buckets.join(centres, "band").select("band", "node", "centre"), f"{work}/members")
-    first = materialize(
-        members.where(F.col("node") != F.col("centre")).select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(),
-        f"{work}/first-pairs",
-    )
+    crowded = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+    crowded = materialize(crowded.select("band", F.ceil(F.col("size") / BLOCK).alias("blocks")), f"{work}/crowded")
+    members = materialize(buckets.join(crowded, "band"), f"{work}/members")
 
     # The shingles of texts that share a bucket, read again from the documents.
-    shared = texts.join(members.select("node").distinct(), "node", "left_semi").select("text_key", "node", "id")
+    shared = texts.join(members.select("node").distinct(), "node", "left_semi")
     shared = materialize(shared, f"{work}/shared")
     again = docs.select(F.col(id_col).alias("id"), body.alias("body"))
     wanted = shared.select(F.col("id").alias("wanted")).distinct()
     again = again.join(wanted, again["id"].eqNullSafe(wanted["wanted"]), "left_semi")
-    read = F.pandas_udf(_regions, "text_key binary, regions array<long>")
+    read = F.pandas_udf(_regions, "text_key binary, regions array<int>")
     regions = (
         again.select(read("body").alias("read")).select("read.*").join(shared, "text_key").select("node", "regions").dropDuplicates(["node"])
     )
     regions = materialize(regions, f"{work}/regions")
 
-    links = materialize(_confirm(first, regions, similarity), f"{work}/first-links")
-    found = _components(links, f"{work}/first-components")
-    placed = materialize(
-        members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component")),
-        f"{work}/placed",
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = members.select("band", "node", own.alias("own"), other.alias("other")).select(
+        "band", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
-    parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
-    largest = parts.groupBy("band").agg(
-        F.max(F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
-    )
-    open_bands = materialize(
-        largest.where(F.col("parts") > 1).select("band", F.col("largest.component").alias("largest")), f"{work}/open-bands"
-    )
-    still_open = materialize(placed.join(open_bands, "band"), f"{work}/still-open")
-    outside = still_open.where(F.col("component") != F.col("largest"))
-    one = outside.select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    other = still_open.select("band", F.col("node").alias("b"), F.col("component").alias("of_b"), "largest")
-    second = (
-        one.join(other, "band")
-        .where(F.col("of_a") != F.col("of_b"))
-        # Of two members outside the largest component, either order would come up.
-        .where((F.col("of_b") == F.col("largest")) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
-    second = materialize(second, f"{work}/second-pairs")
-    links = materialize(links.unionByName(_confirm(second, regions, similarity)), f"{work}/links")
+    pieces = blocks.join(regions, "node").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    links = materialize(pieces.mapInPandas(_link(similarity), "a long, b long").distinct(), f"{work}/links")
     found = _components(links, f"{work}/components")
-
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     classes = materialize(
         texts.select("text_key", "node")
         .join(found, "node", "left")
-        .join(counts, "node", "left")
-        .select("text_key", F.coalesce("component", "node").alias("component"), F.coalesce("links", F.lit(0)).alias("links")),
+        .select("text_key", F.coalesce("component", "node").alias("component")),
         f"{work}/classes",
     )
     labelled = materialize(
-        signed.drop("bands").join(classes, "text_key").select("id", "row", "component", "links"), f"{work}/labelled"
+        signed.drop("bands").join(classes, "text_key").select("id", "row", "component"), f"{work}/labelled"
     )
     kept = materialize(
         labelled.groupBy("component")
@@ -258,7 +270,6 @@ def near_duplicates(
         F.col("id").alias(id_col),
         F.when(F.col("class_size").isNull(), F.col("id")).otherwise(F.col("keep.id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"),
-        "links",
         F.coalesce(F.col("keep.row") == F.col("row"), F.lit(True)).alias("kept"),
         "row",
     )

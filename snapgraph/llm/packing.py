@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from snapgraph.llm.words import Memo, pretokens
+from snapgraph.llm.words import Memo, in_small_parts, pretokens
 from snapgraph.sources.storage import materialize, new_work_dir
 
 SEQUENCE_TOKENS = 1024
@@ -168,7 +168,7 @@ def token_pieces(
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids = _word_ids(shared.value)
-        for texts in batches:
+        for texts in in_small_parts(batches):
             yield pd.Series([b"".join(map(ids.__getitem__, pretokens(t))) + last for t in texts], dtype=object)
 
     total = F.octet_length("ids") / 4

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import regex
 
 LETTER, NUMBER, SPACE = 1, 2, 3
@@ -19,7 +20,7 @@ class Memo(dict):
     recomputation and never changes a result.
     """
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 300_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
@@ -30,6 +31,13 @@ class Memo(dict):
         return value
 
 
+def in_small_parts(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
+    """The same values in series of at most ``rows``, so that results don't pile up in memory."""
+    for batch in batches:
+        for i in range(0, max(1, len(batch)), rows):
+            yield batch.iloc[i : i + rows]
+
+
 @cache
 def _char_classes() -> np.ndarray:
     """Class of every code point: letter, number, white space or 0 for the rest."""
