@@ -37,6 +37,8 @@ BANDS, ROWS = 20, 5
 COORDINATES = BANDS * ROWS
 #: Members of a bucket that are compared with as many others at a time.
 BLOCK = 512
+#: Size of the bitmap that picks the documents to read again: 8 MB.
+SIEVE_BITS = 1 << 26
 EDGE_SIGNS = "\"'`.,;:!?()[]{}<>|*_-–—…«»“”‘’"
 
 
@@ -196,6 +198,23 @@ def _components(links: DataFrame, work: str) -> DataFrame:
     )
 
 
+def _sift(rows: DataFrame, wanted: DataFrame, path: str) -> DataFrame:
+    """``rows`` whose id is in ``wanted``, with a few others, found without moving them.
+
+    The wanted ids become marks in a bitmap of ``SIEVE_BITS``, whatever their
+    number, so it can always be broadcast; ids that share a mark pass as well.
+    """
+    mark = F.pmod(F.xxhash64("id"), F.lit(SIEVE_BITS)) + 1
+    sieve = wanted.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits")
+    )
+    sieve = F.broadcast(materialize(sieve, path))
+    place = F.bitmap_bit_position(mark).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, place % 8) == 1
+    return rows.join(sieve, F.bitmap_bucket_number(mark) == F.col("bucket")).where(marked).select(*rows.columns)
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -234,10 +253,9 @@ def near_duplicates(
     # The shingles of texts that share a bucket, read again from the documents.
     shared = texts.join(members.select("node").distinct(), "node", "left_semi")
     shared = materialize(shared, f"{work}/shared")
-    again = docs.select(F.col(id_col).alias("id"), body.alias("body"))
-    wanted = shared.select(F.col("id").alias("wanted")).distinct()
-    again = again.join(wanted, again["id"].eqNullSafe(wanted["wanted"]), "left_semi")
-    read = F.pandas_udf(_regions, "text_key binary, regions array<int>")
+    again = _sift(docs.select(F.col(id_col).alias("id"), body.alias("body")), shared.select("id"), f"{work}/sieve")
+    # Declared so that no filter on its result runs the function a second time.
+    read = F.pandas_udf(_regions, "text_key binary, regions array<int>").asNondeterministic()
     regions = (
         again.select(read("body").alias("read")).select("read.*").join(shared, "text_key").select("node", "regions").dropDuplicates(["node"])
     )
