@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import itertools
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -100,7 +101,7 @@ class ByteBpe:
             for i in range(1, len(t))
             if t[:i] in ranks and t[i:] in ranks
         }
-        self.memo = Memo(self._encode_word)
+        self.memo = Memo(self._encode_word, 600_000)
 
     def _encode_word(self, word: str) -> bytes:
         data = word.encode()
@@ -109,31 +110,29 @@ class ByteBpe:
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of ``data``: the lowest-ranked merge first, the leftmost among equals."""
-        ids, n, pairs = [self.bytes[b] for b in data], len(data), self.pairs
+        ids, n, find = [self.bytes[b] for b in data], len(data), self.pairs.get
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = []
-        for i in range(n - 1):
-            rank = pairs.get(ids[i] << 32 | ids[i + 1])
-            if rank is not None:
-                heap.append(rank << 32 | i)
+        # The rank at which each part merges with the next one, -1 where it doesn't.
+        ranks = [find(a << 32 | b, -1) for a, b in itertools.pairwise(ids)] + [-1]
+        heap = [rank << 32 | i for i, rank in enumerate(ranks) if rank >= 0]
         heapq.heapify(heap)
         while heap:
             top = heapq.heappop(heap)
             rank, i = top >> 32, top & 0xFFFFFFFF
-            j = after[i]
-            if ids[i] < 0 or j >= n or pairs.get(ids[i] << 32 | ids[j]) != rank:
+            if ranks[i] != rank:
                 continue  # one of the two parts has been merged since
-            ids[i], ids[j] = rank, -1
+            j = after[i]
+            ids[i], ids[j], ranks[i], ranks[j] = rank, -1, -1, -1
             k = after[i] = after[j]
             if k < n:
                 before[k] = i
-                new = pairs.get(rank << 32 | ids[k])
-                if new is not None:
+                new = ranks[i] = find(rank << 32 | ids[k], -1)
+                if new >= 0:
                     heapq.heappush(heap, new << 32 | i)
             h = before[i]
             if h >= 0:
-                new = pairs.get(ids[h] << 32 | rank)
-                if new is not None:
+                new = ranks[h] = find(ids[h] << 32 | rank, -1)
+                if new >= 0:
                     heapq.heappush(heap, new << 32 | h)
         return [i for i in ids if i >= 0]
 
