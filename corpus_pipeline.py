@@ -38,8 +38,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of every document's pieces and their places in the sequences."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_pieces(packing.token_pieces(docs, tokenizer))
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_pieces(packing.token_pieces(docs, ranks))
 
 
 STAGES = [

@@ -11,22 +11,28 @@ its number among the pieces of its length.
 
 from __future__ import annotations
 
+import base64
+import itertools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from snapgraph.llm.words import Memo, in_small_parts, pretokens
+from snapgraph.llm.words import in_small_parts, pretokens
 from snapgraph.sources.storage import materialize, new_work_dir
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+#: How byte-level BPE splits a text into pre-tokens.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Texts with more characters are split without the pattern, which fails on about a million blanks in a row.
+LONG_TEXT = 200_000
 
 
 def _exact_fill(gap: int, counts: np.ndarray) -> list[int] | None:
@@ -141,16 +147,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str
 
 
 @lru_cache(maxsize=2)
-def _word_ids(definition: str) -> Memo:
-    """Memo from a pre-token to its ids; the tokenizer treats every pre-token on its own."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return Memo(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+def _encoders(rank_file: bytes) -> tuple[Callable[[str], list[int]], Callable[[str], list[int]]]:
+    """An encoder of texts, and one that takes its whole input as a single pre-token."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+    return tuple(
+        tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        for pattern in (SPLIT_PATTERN, r"(?s).+")
+    )
 
 
 def token_pieces(
     docs: DataFrame,
-    tokenizer_path: str,
+    rank_path: str,
     capacity: int = SEQUENCE_TOKENS,
     end: int = END_OF_DOCUMENT,
     id_col: str = "doc_id",
@@ -160,16 +168,21 @@ def token_pieces(
 
     A document is its ids and then ``end``.  Only documents over ``capacity``
     are cut; all their pieces but the first have exactly that length.  A null
-    text is empty and gives a piece with ``end`` alone.  The tokenizer must be
-    a byte-level BPE with the usual split pattern.
+    text is empty and gives a piece with ``end`` alone.  ``rank_path`` names the
+    rank file of a byte-level BPE; strings of special tokens are ordinary text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text())
-    last = np.array([end], "<u4").tobytes()
+    shared = docs.sparkSession.sparkContext.broadcast(Path(rank_path).read_bytes())
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids = _word_ids(shared.value)
+        encode_text, encode_word = _encoders(shared.value)
+
+        def ids(text: str) -> bytes:
+            short = len(text) <= LONG_TEXT
+            found = encode_text(text) if short else itertools.chain.from_iterable(map(encode_word, pretokens(text)))
+            return np.array([*found, end], "<u4").tobytes()
+
         for texts in in_small_parts(batches):
-            yield pd.Series([b"".join(map(ids.__getitem__, pretokens(t))) + last for t in texts], dtype=object)
+            yield pd.Series([ids(text) for text in texts], dtype=object)
 
     total = F.octet_length("ids") / 4
     first = F.when(total % capacity == 0, capacity).otherwise(total % capacity).cast("long")

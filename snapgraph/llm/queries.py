@@ -99,7 +99,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     docs = _table(spark, tables_dir, "documents")
-    pieces = packing.token_pieces(docs, _vocabulary("byte_bpe_50k.json"))
+    pieces = packing.token_pieces(docs, _vocabulary("byte_bpe_50k.tiktoken"))
     slim = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.pack_pieces(slim)
 
