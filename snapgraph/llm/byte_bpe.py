@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -81,15 +81,17 @@ class PerfectHash:
         return self.values[slot] if self.keys[slot] == key else -1
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks from a file with one base64 token and its rank per line."""
+    lines = [line.split() for line in rank_file.splitlines() if line]
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 class ByteBpe:
-    """Encoder and decoder for a rank file: one base64 token and its rank per line."""
+    """Encoder for a rank file."""
 
     def __init__(self, rank_file: bytes):
-        lines = [line.split() for line in rank_file.splitlines() if line]
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
+        ranks = read_ranks(rank_file)
         keys = list(ranks)
         self.ids = list(ranks.values())
         self.whole = PerfectHash(keys)
@@ -139,21 +141,25 @@ class ByteBpe:
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.memo.__getitem__, pretokens(text)))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @lru_cache(maxsize=2)
-def _codec(rank_file: bytes) -> ByteBpe:
+def _encoder(rank_file: bytes) -> Callable[[str], bytes]:
     """Built once per Python worker, not once per task."""
-    return ByteBpe(rank_file)
+    return ByteBpe(rank_file).encode
+
+
+@lru_cache(maxsize=2)
+def _decoder(rank_file: bytes) -> Callable[[bytes], bytes]:
+    """Needs the tokens alone, so it is ready much sooner than an encoder."""
+    tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
+    return lambda ids: b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def _per_value(df: DataFrame, rank_path: str, method: str) -> Column:
+def _per_value(df: DataFrame, rank_path: str, build: Callable[[bytes], Callable]) -> Column:
     shared = df.sparkSession.sparkContext.broadcast(Path(rank_path).read_bytes())
 
     def convert(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = getattr(_codec(shared.value), method)
+        codec = build(shared.value)
         for values in in_small_parts(batches):
             yield pd.Series([codec(v) for v in values], dtype=object)
 
@@ -166,11 +172,11 @@ def encode_texts(docs: DataFrame, rank_path: str, text: str = "text", into: str
     A null text counts as empty and gives no ids.  Strings that look like
     special tokens are ordinary text.
     """
-    encode = _per_value(docs, rank_path, "encode")
+    encode = _per_value(docs, rank_path, _encoder)
     return docs.withColumn(into, encode(F.coalesce(F.col(text), F.lit(""))))
 
 
 def decode_ids(docs: DataFrame, rank_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add ``into``: the bytes that the ids stand for; null ids count as none."""
-    decode = _per_value(docs, rank_path, "decode")
+    decode = _per_value(docs, rank_path, _decoder)
     return docs.withColumn(into, decode(F.coalesce(F.col(ids), F.lit(b""))))
