@@ -29,8 +29,8 @@ from snapgraph.plans import pipeline
 from snapgraph.operators.pagerank import pagerank as _pagerank
 from snapgraph.plans.metrics import vertex_metrics
 from snapgraph.sources.catalog import snapshot_catalog as _catalog
-from snapgraph.sources.edges import edge_table, raw_edge_table, clean_edges
-from snapgraph.sources.tables import read_table
+from snapgraph.sources.edges import clean_edges, edge_table, missing_file_columns, raw_edge_table
+from snapgraph.sources.tables import read_table, table_path
 
 K = graph.K
 
@@ -45,7 +45,13 @@ def snapshot_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_snapshot_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean edge table keyed by resolution and snapshot."""
+    """The clean edge table keyed by resolution and snapshot.
+
+    Every part file must have the edge columns; Spark would fill a missing one with nulls.
+    """
+    bad = missing_file_columns(spark, table_path(tables_dir, "snapshot_edges")).take(5)
+    if bad:
+        raise ValueError(f"edge files lack declared columns: {[(r.path, r.missing) for r in bad]}")
     return clean_edges(raw_edge_table(spark, tables_dir))
 
 
@@ -66,6 +72,12 @@ def local_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vm.select(*K, "triangles_count", "degree", "triangles_max_count", "lcc")
 
 
+def graph_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Degrees, triangles and clustering of every entity, with the whole transfer history as one graph."""
+    moved = transfers_ops.dedup_transfers(read_table(spark, tables_dir, "transfers"), ["src_id", "dst_id"])
+    return vertex_metrics(graph.as_edges(moved, "src_id", "dst_id")).drop("snapshot")
+
+
 def graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.graph_summary(vertex_metrics(_edges(spark, tables_dir)))
 
