@@ -16,6 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapgraph.llm.rows import number_rows
 from snapgraph.sources.storage import materialize, new_work_dir
 
 CHUNK = r"(?s).{512,4096}?(?:[.!?。！？]\s|\z)|.{1,4096}"
@@ -87,10 +88,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     return out if row else out.drop("row")
 
 
-def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns unchanged."""
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", stored: bool = False) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, all columns unchanged.
+
+    ``stored`` is as in ``number_rows``.
+    """
     work = new_work_dir(docs.sparkSession, "without-duplicates")
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), f"{work}/numbered")
+    numbered = number_rows(docs, stored)
     found = exact_duplicates(numbered, id_col, text, row="_row")
     dropped = materialize(found.where(~F.col("kept")).select(F.col("row").alias("_row")), f"{work}/dropped")
     return numbered.join(dropped, "_row", "left_anti").drop("_row")

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapgraph.llm.rows import number_rows
 from snapgraph.llm.words import Memo, in_small_parts
 from snapgraph.operators.components import weak_components
 from snapgraph.sources.storage import materialize, new_work_dir
@@ -294,10 +295,13 @@ def near_duplicates(
     return out if row else out.drop("row")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each class of near duplicates, all columns unchanged."""
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", stored: bool = False) -> DataFrame:
+    """``docs`` with one row of each class of near duplicates, all columns unchanged.
+
+    ``stored`` is as in ``number_rows``.
+    """
     work = new_work_dir(docs.sparkSession, "without-near-duplicates")
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), f"{work}/numbered")
+    numbered = number_rows(docs, stored)
     found = near_duplicates(numbered, id_col, text, row="_row")
     dropped = materialize(found.where(~F.col("kept")).select(F.col("row").alias("_row")), f"{work}/dropped")
     return numbered.join(dropped, "_row", "left_anti").drop("_row")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapgraph.llm.rows import number_rows
 from snapgraph.sources.storage import materialize, new_work_dir
 
 #: kind -> (pattern, group with the value, least length of the value), in order of report.
@@ -150,14 +151,16 @@ def find_secrets(
     return out if row else out.drop("row")
 
 
-def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
+def mask_secrets(
+    docs: DataFrame, id_col: str = "doc_id", text: str = "text", owner: str = "source", stored: bool = False
+) -> DataFrame:
     """``docs`` with live values replaced by ``[secret]``; copied examples stay.
 
     All other rows and columns are unchanged, but ``n_chars``, where there is
-    one, follows the new text.
+    one, follows the new text.  ``stored`` is as in ``number_rows``.
     """
     work = new_work_dir(docs.sparkSession, "masked")
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), f"{work}/numbered")
+    numbered = number_rows(docs, stored)
     found = find_secrets(numbered, id_col, text, owner, owner, row="_row")
     live = materialize(
         found.select(F.col("row").alias("_row"), F.filter("found", lambda s: s["live"]).alias("_live")).where(F.size("_live") > 0),
