@@ -37,9 +37,9 @@ def address_entity_map(addresses: DataFrame) -> DataFrame:
 
 
 def write_address_map(addresses: DataFrame, map_path: str, quarantine_path: str) -> DataFrame:
-    """Write the address map and the quarantine of invalid rows; return the stored map."""
-    address_validation(addresses).write.mode("overwrite").parquet(quarantine_path)
-    address_entity_map(addresses).write.mode("overwrite").parquet(map_path)
+    """Write the address map and the quarantine of invalid rows to new folders; return the stored map."""
+    address_validation(addresses).write.parquet(quarantine_path)
+    address_entity_map(addresses).write.parquet(map_path)
     return addresses.sparkSession.read.parquet(map_path)
 
 

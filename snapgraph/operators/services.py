@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapgraph.operators.skew import small_side
+from snapgraph.sources.storage import materialize, path_exists
+
+RAW_TAG_COLUMNS = ["entity_id", "name", "category", "tag_source", "confidence", "tagged_at"]
+TAG_COLUMNS = [*RAW_TAG_COLUMNS, "tag_count"]
+
 
 def normalise_category(c: Column | str) -> Column:
     """Trim, lower-case and join inner runs of white space with one underscore."""
@@ -15,7 +21,6 @@ def normalise_category(c: Column | str) -> Column:
 def _tag_order() -> list[Column]:
     """Latest tag first, then smaller name, then smaller source."""
     return [F.col("tagged_at").desc(), F.col("name").asc(), F.col("tag_source").asc()]
-TAG_COLUMNS = ["entity_id", "name", "category", "tag_source", "confidence", "tagged_at", "tag_count"]
 
 
 def resolve_tags(tags: DataFrame) -> DataFrame:
@@ -26,7 +31,7 @@ def resolve_tags(tags: DataFrame) -> DataFrame:
     (name, source) per entity and instant, then the latest instant per
     entity.  An entity with very many tag rows is never sorted in one task.
     """
-    distinct = tags.select("entity_id", "name", "category", "tag_source", "confidence", "tagged_at").distinct()
+    distinct = tags.select(*RAW_TAG_COLUMNS).distinct()
     per_instant = distinct.groupBy("entity_id", "tagged_at").agg(
         F.min(F.struct("name", "tag_source", "category", "confidence")).alias("best"),
         F.count(F.lit(1)).alias("rows"),
@@ -46,7 +51,7 @@ def resolve_tags(tags: DataFrame) -> DataFrame:
 
 
 def merge_tags(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert incoming raw tag rows into a resolved tag table, keyed by entity.
+    """Upsert raw tag rows that were not seen before into a resolved tag table, keyed by entity.
 
     An incoming tag replaces the stored one only when it wins the resolution
     rule; ``tag_count`` grows by the incoming distinct rows.
@@ -63,6 +68,26 @@ def merge_tags(current: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def upsert_tags(tags: DataFrame, root: str) -> DataFrame:
+    """Merge delivered tag rows into the table of current tags under ``root``; return the table.
+
+    ``seen/version=<n>`` keeps the distinct rows that delivery n added, so a row
+    delivered again is not counted again, and ``current/version=<n>`` the table
+    after it.  A delivery counts from the moment its table is complete; what a
+    stopped one left in ``seen`` is replaced by the next.
+    """
+    spark, version = tags.sparkSession, 0
+    if path_exists(spark, f"{root}/current"):
+        version = spark.read.parquet(f"{root}/current").agg(F.max("version")).first()[0] or 0
+    new = tags.select(*RAW_TAG_COLUMNS)
+    if version:
+        seen = spark.read.parquet(f"{root}/seen").where(F.col("version") <= version)
+        new = new.subtract(seen.select(*RAW_TAG_COLUMNS))
+    new = materialize(new.distinct(), f"{root}/seen/version={version + 1}")
+    merged = merge_tags(spark.read.parquet(f"{root}/current/version={version}"), new) if version else resolve_tags(new)
+    return materialize(merged, f"{root}/current/version={version + 1}")
+
+
 def top_k(table: DataFrame, order: list[Column], k: int = 10) -> DataFrame:
     """The first ``k`` rows of each snapshot in ``order``, numbered 1..k as ``rank``.
 
@@ -107,6 +132,7 @@ def hub_exposure(edges: DataFrame, service_ids: DataFrame, degree_table: DataFra
     top = degree_table.groupBy("snapshot").agg(
         F.max(F.struct(F.col("degree"), (-F.col("id")).alias("neg_id"))).alias("best")
     ).select("snapshot", (-F.col("best.neg_id")).alias("top_id"))
+    top = small_side(top, "busiest-vertices")
     marked = edges.join(src_svc, "src", "left").join(dst_svc, "dst", "left").join(top, "snapshot")
     touches_top = (F.col("src") == F.col("top_id")) | (F.col("dst") == F.col("top_id"))
     agg = marked.groupBy("snapshot", "top_id").agg(

@@ -21,9 +21,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapgraph.sources.storage import new_work_dir, write_and_count
+
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_MAX_BUCKETS = 512
 BROADCAST_ROWS = 200_000
+#: Rows of a snapshot, a metric name and some numbers, about 100 bytes each.
+SMALL_ROWS = 1_000_000
+
+
+def small_side(table: DataFrame, purpose: str, broadcast_rows: int = SMALL_ROWS) -> DataFrame:
+    """A table of a few columns per snapshot, written once and ready to be joined to a large one.
+
+    It is broadcast when it is counted to have at most ``broadcast_rows`` rows,
+    so that the large side stays where it is; a longer one joins by shuffle.
+    """
+    spark = table.sparkSession
+    path = new_work_dir(spark, purpose)
+    rows = write_and_count(table, path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    return F.broadcast(stored) if rows <= broadcast_rows else stored
 
 
 def hot_sources(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapgraph.operators.skew import small_side
+
 
 def previous_snapshots(snapshots: DataFrame) -> DataFrame:
     """``(resolution, snapshot, previous_snapshot)`` from distinct ``(resolution, snapshot)``."""
@@ -23,7 +25,7 @@ def _overlap(items: DataFrame, keys: list[str]) -> DataFrame:
     """Per snapshot with a previous one: items in both, in this, in the previous."""
     snaps = previous_snapshots(items.select("resolution", "snapshot"))
     sizes = items.groupBy("snapshot").agg(F.count(F.lit(1)).alias("size"))
-    with_prev = snaps.where(F.col("previous_snapshot").isNotNull())
+    with_prev = small_side(snaps.where(F.col("previous_snapshot").isNotNull()), "previous-snapshots")
     shifted = items.join(with_prev.select("snapshot", "previous_snapshot"), "snapshot").select(
         F.col("snapshot").alias("current"), F.col("previous_snapshot").alias("snapshot"), *keys
     )

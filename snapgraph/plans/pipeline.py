@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from snapgraph.functions.paths import resolution_of, snapshot_of
 from snapgraph.operators.distributions import metric_histogram, metric_stats
+from snapgraph.operators.skew import small_side
 from snapgraph.operators.summary import snapshot_metrics
 from snapgraph.plans.metrics import vertex_metrics
 from snapgraph.sources.edges import clean_edges
@@ -49,13 +50,17 @@ def compute_snapshots(
     snapshots: DataFrame,
     run_id: str,
     commit: bool = True,
+    whole: bool = False,
 ) -> None:
     """Write the three metric tables of ``snapshots`` as run ``run_id``, then commit them.
 
     With ``commit=False`` the tables are written but stay invisible, as after
-    a run that stopped before its commit.
+    a run that stopped before its commit.  ``whole`` says that ``snapshots``
+    are all there are, so that no edge needs to be looked up among them.
     """
-    edges = clean_edges(raw_edges, resolution).join(snapshots, "snapshot", "left_semi")
+    edges = clean_edges(raw_edges, resolution)
+    if not whole:
+        edges = edges.join(small_side(snapshots, "wanted-snapshots"), "snapshot", "left_semi")
     vm = vertex_metrics(edges.select("snapshot", "src", "dst")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_table("degrees", vm.select("snapshot", "id", "in_degree", "out_degree", "degree"), run_id)
@@ -89,8 +94,7 @@ def compute_snapshot_metrics(
     snapshots = delivered_snapshots(files, resolution).union(
         clean_edges(raw_edges, resolution).select("snapshot").distinct()
     ).distinct()
-    run_id = new_run_id()
-    compute_snapshots(store, raw_edges, resolution, snapshots, run_id)
+    compute_snapshots(store, raw_edges, resolution, snapshots, new_run_id(), whole=True)
     return store.read_table("scalar").select(*SCALAR_COLUMNS)
 
 

@@ -30,6 +30,7 @@ from snapgraph.operators.pagerank import pagerank as _pagerank
 from snapgraph.plans.metrics import vertex_metrics
 from snapgraph.sources.catalog import snapshot_catalog as _catalog
 from snapgraph.sources.edges import clean_edges, edge_table, missing_file_columns, raw_edge_table
+from snapgraph.sources.storage import new_work_dir
 from snapgraph.sources.tables import read_table, table_path
 
 K = graph.K
@@ -244,7 +245,8 @@ def _resolved_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def service_tag_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _resolved_tags(spark, tables_dir)
+    """Merge all tag rows into a fresh table of current tags."""
+    return services.upsert_tags(read_table(spark, tables_dir, "service_tags"), new_work_dir(spark, "service-tags"))
 
 
 def top_degree_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -387,7 +389,10 @@ def event_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def address_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return addresses.address_validation(read_table(spark, tables_dir, "addresses"))
+    """Write the address map and the quarantine of rows that are no address; return the quarantine."""
+    work = new_work_dir(spark, "addresses")
+    addresses.write_address_map(read_table(spark, tables_dir, "addresses"), f"{work}/map", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine")
 
 
 def address_entity_map(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ at all, an interrupted run leaves nothing visible, and a rerun replaces only
 the snapshots it commits.  Nothing is ever deleted or rewritten in place:
 superseded runs simply stop being read.  Run ids sort by time.
 
-Tables are written in parallel: each snapshot is spread over as many files as
-its row count needs (``rows_per_file``), so a huge snapshot is not funnelled
-through one task and a tiny one does not become many small files.
+Tables are written in parallel: adaptive execution splits a huge snapshot over
+several tasks and merges tiny ones into few (the ``rebalance`` hint), and no
+file exceeds ``rows_per_file`` rows.
 """
 
 from __future__ import annotations
@@ -78,15 +78,8 @@ class MetricStore:
     ) -> None:
         """Write ``df`` (with ``snapshot`` and the stored columns) for run ``run_id``."""
         cols = [f.name for f in STORED_SCHEMAS[table]]
-        sized = df.groupBy("snapshot").agg(F.count(F.lit(1)).alias("_rows"))
-        files = sized.select(
-            "snapshot", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).alias("_files")
-        )
-        spread = df.join(files, "snapshot").withColumn(
-            "_part", F.pmod(F.xxhash64(*cols), F.col("_files"))
-        )
-        out = spread.repartition("snapshot", "_part").select(*cols, "snapshot")
-        writer = out.write.mode("overwrite").partitionBy("snapshot")
+        out = df.select(*cols, "snapshot").hint("rebalance", F.col("snapshot"))
+        writer = out.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy("snapshot")
         path = f"{self._table_dir(table)}/run={run_id}"
         if self.fmt == "csv":
             writer.option("header", True).csv(path)

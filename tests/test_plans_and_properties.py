@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from snapgraph.operators import degrees, pagerank, triangles
+from snapgraph.operators import degrees, distributions, pagerank, triangles
 from snapgraph.plans import queries as q
 from snapgraph.plans.metrics import vertex_metrics
 
@@ -71,6 +71,20 @@ def test_structure_queries_scan_only_endpoints(spark, small_dir, name):
             assert "value_satoshi" not in schema and "value_usd" not in schema, schema
 
 
+def test_values_meet_their_ranges_without_a_shuffle(spark):
+    values = spark.range(100).select(
+        (F.col("id") % 3).cast("string").alias("snapshot"), "id", (F.col("id") % 2).cast("string").alias("metric"),
+        F.col("id").cast("double").alias("value"),
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(distributions.metric_bins(values))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_snapshot_filter_reaches_the_scan(spark, small_dir):
     edges = q._edges(spark, small_dir, "hour")
     plan = _plan(degrees.degrees(edges))

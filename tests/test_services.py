@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from snapgraph.operators.services import merge_tags, resolve_tags
+from snapgraph.operators.services import merge_tags, resolve_tags, upsert_tags
 from snapgraph.sources.tables import TABLE_SCHEMAS
 
 
@@ -32,6 +32,16 @@ def test_latest_tag_wins_then_smaller_name_then_smaller_source(spark):
     assert (got[2]["name"], got[2]["category"], got[2]["confidence"], got[2]["tag_count"]) == ("Solo", "mixer", None, 1)
 
 
+def test_tags_delivered_again_are_not_counted_again(spark, tmp_root):
+    # Made-up deliveries; the second repeats a row of the first, the third brings nothing new.
+    t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+    old, new = (1, "Old", "pool", "a", None, t1), (1, "New", "\tBig Pool\n", "a", 1.0, t2)
+    upsert_tags(_tags(spark, [old, old]), tmp_root)
+    for _ in range(2):
+        rows = upsert_tags(_tags(spark, [old, new]), tmp_root).collect()
+        assert [(r["name"], r["category"], r["tag_count"]) for r in rows] == [("New", "big_pool", 2)]
+
+
 def test_merge_replaces_only_with_a_winning_tag(spark):
     # Made-up stored and incoming tags.
     t1, t2, t3 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1), dt.datetime(2019, 1, 1)

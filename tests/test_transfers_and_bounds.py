@@ -100,6 +100,8 @@ def test_stream_restart_does_not_double_count(spark, small, tmp_root):
     whole = {r["entity_id"]: tuple(r) for r in q.stream_entity_degrees(spark, small).collect()}
     resumed = {r["entity_id"]: tuple(r) for r in job.entity_degrees().collect()}
     assert resumed == whole
+    stored = spark.read.parquet(f"{job.entities_path}/batch=1")
+    assert stored.count() == len(whole)  # one row per entity, merged across both batches
     assert job.deduplicated().count() == q.transfer_dedup(spark, small).count()
 
 
