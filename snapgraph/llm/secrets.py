@@ -2,9 +2,13 @@
 
 Patterns find candidates in every text; then the whole corpus says how many
 owners and repositories hold the same value.  A value that several owners
-share is a copied example, while one that a single owner has and that looks
-random is likely live.  Bare random-looking strings, which no keyword or
-prefix marks, are reported only when they are live in this sense.
+share is a copied example, and so is one with a placeholder word; any other
+value behind a keyword or a key prefix is taken as live, whatever its letters,
+since passwords need not look random.  A long word behind a keyword is
+therefore live too unless several owners have it.  Hexadecimal strings must
+mix letters and digits, which tells them from long numbers.  Bare strings,
+which nothing marks, must look random, and are reported only when a single
+owner has them.
 
 Intermediate tables hold hashes and positions, never the values themselves.
 """
@@ -28,7 +32,7 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
     "bare": (r"[A-Za-z0-9_-]{32,}+", 0, 32),
 }
-BARE = list(PATTERNS).index("bare")
+HEX, BARE = list(PATTERNS).index("hex"), list(PATTERNS).index("bare")
 #: A value that at least so many owners have is a copied example.
 COPIED_OWNERS = 3
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your[_-]?|x{4,}|\*{4,}|0{6,}|12345"
@@ -40,15 +44,19 @@ def kind_name(kind: Column) -> Column:
     return F.array(*map(F.lit, PATTERNS))[kind]
 
 
-def _looks_random(value: Column) -> Column:
-    """Ten or more different characters, some of them digits, and no placeholder word."""
-    different = F.size(F.array_distinct(F.split(value, "")))
-    return (different >= 10) & value.rlike("[0-9]") & ~value.rlike(PLACEHOLDER)
+def _may_be_live(value: Column, kind: int) -> Column:
+    """No placeholder word; hexadecimal and bare strings, which no name marks, must also look like keys."""
+    genuine = ~value.rlike(PLACEHOLDER)
+    if kind == HEX:
+        return genuine & value.rlike("[0-9]") & value.rlike("[a-f]")
+    if kind == BARE:
+        return genuine & value.rlike("[0-9]") & (F.size(F.array_distinct(F.split(value, ""))) >= 10)
+    return genuine
 
 
 def _matches(text: Column, kind: int, pattern: str, group: int) -> Column:
-    """Array of (kind, gap before the match, its size, size and hash of the value, random)."""
-    empty = "array<struct<kind:int,gap:int,size:int,value_size:int,value:bigint,random:boolean>>"
+    """Array of (kind, gap before the match, its size, size and hash of the value, genuine)."""
+    empty = "array<struct<kind:int,gap:int,size:int,value_size:int,value:bigint,genuine:boolean>>"
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
@@ -62,7 +70,7 @@ def _matches(text: Column, kind: int, pattern: str, group: int) -> Column:
             F.char_length(m["all"]).alias("size"),
             F.char_length(m["value"]).alias("value_size"),
             F.xxhash64(m["value"]).alias("value"),
-            _looks_random(m["value"]).alias("random"),
+            _may_be_live(m["value"], kind).alias("genuine"),
         ),
     )
     return F.when(text.rlike(pattern), found).otherwise(F.array()).cast(empty)
@@ -109,7 +117,7 @@ def find_secrets(
         .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(before))
         .where(F.col("value_size") >= least[F.col("kind")])
         .withColumn("start", F.col("end") - F.col("size"))
-        .where(named | F.col("random"))
+        .where(named | F.col("genuine"))
         # A bare string counts only where no other kind overlaps it.
         .withColumn("last_end", F.max(F.when(named, F.col("end"))).over(by_start))
         .withColumn("next_start", F.min(F.when(named, F.col("start"))).over(by_end))
@@ -125,7 +133,7 @@ def find_secrets(
         .agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")),
         f"{work}/frequency",
     )
-    live = F.col("random") & (F.col("owners") < COPIED_OWNERS)
+    live = F.col("genuine") & (F.col("owners") < COPIED_OWNERS)
     judged = (
         spans.join(frequency, "value")
         .where(named | (live & (F.col("owners") == 1)))
