@@ -8,12 +8,16 @@ directions.  A beam search then answers queries in every shard, a block of
 queries at a time, and the best of all shards are the result.
 
 Adding one coordinate gives all vectors the same norm, so that the largest
-inner product becomes the smallest distance.  Equal vectors are one node.
+inner product becomes the smallest distance.  Vectors of very different norm
+would lie almost on one point then, so each range of norms has its own shards
+and scale.  Equal vectors are one node.
 """
 
 from __future__ import annotations
 
 import io
+import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +28,8 @@ from pyspark.sql import functions as F
 from snapgraph.sources.storage import materialize, new_work_dir
 
 SHARD_VECTORS = 8192
+#: The longest vector of a shard has at most so many times the norm of the shortest.
+NORM_RANGE = 16
 DEGREE, BUILD_BEAM, SEARCH_BEAM = 32, 64, 160
 #: A candidate goes when a chosen neighbour is nearer to it by this factor.
 RELAX = 1.2
@@ -139,6 +145,12 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _norm(vector: Column) -> Column:
+    """Euclidean norm, kept finite and above zero where the squares leave the range of doubles."""
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
+    return F.sqrt(F.greatest(F.least(squares, F.lit(sys.float_info.max)), F.lit(sys.float_info.min)))
+
+
 def _level(vectors: np.ndarray, norm: float) -> np.ndarray:
     """Unit vectors with one more coordinate, whose inner products order like the originals'."""
     scaled = vectors / norm
@@ -172,11 +184,13 @@ def nearest_neighbours(
         .where(F.col("place") <= k + 1)
         .groupBy("vector")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .withColumn("size", F.size("vector")),
+        .withColumn("size", F.size("vector"))
+        .withColumn("length", _norm(F.col("vector")))
+        # Rounded, so that norms around 1 are in the middle of a range.
+        .withColumn("range", F.round(F.log("length") / math.log(NORM_RANGE)).cast("int")),
         f"{work}/nodes",
     )
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    sizes = nodes.groupBy("size").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.max(squares)).alias("norm"))
+    sizes = nodes.groupBy("size", "range").agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("norm"))
     sizes = materialize(sizes.withColumn("shards", F.ceil(F.col("n") / SHARD_VECTORS)), f"{work}/sizes")
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
@@ -184,22 +198,25 @@ def nearest_neighbours(
         graph = PrunedGraph.build(_level(original, shard["norm"].iloc[0]))
         packed = io.BytesIO()
         np.savez(packed, original=original, ids=np.concatenate(shard["ids"].to_numpy()), counts=shard["ids"].str.len())
-        return pd.DataFrame({"size": shard["size"][:1], "shard": shard["shard"][:1], "graph": [graph.to_bytes()], "rows": [packed.getvalue()]})
+        return shard[["size", "range", "shard"]][:1].assign(graph=[graph.to_bytes()], rows=[packed.getvalue()])
 
     shard = F.pmod(F.xxhash64("vector"), F.col("shards")).alias("shard")
     graphs = materialize(
-        nodes.join(sizes, "size").select("size", shard, "norm", "vector", "ids").groupBy("size", "shard").applyInPandas(
-            build, "size int, shard long, graph binary, rows binary"
-        ),
+        nodes.join(sizes, ["size", "range"])
+        .select("size", "range", shard, "norm", "vector", "ids")
+        .groupBy("size", "range", "shard")
+        .applyInPandas(build, "size int, range int, shard long, graph binary, rows binary"),
         f"{work}/graphs",
     )
 
-    asked = rows(queries).withColumn("size", F.size("vector")).join(sizes, "size")
+    asked = rows(queries).withColumn("size", F.size("vector"))
     asked = asked.withColumn("blocks", F.ceil(F.lit(queries.count()) / QUERY_BLOCK)).select(
-        "size", "id", "vector", "shards", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
+        "size", "id", "vector", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
     )
     asked = materialize(asked, f"{work}/queries")
-    to_shards = asked.select("size", "block", "id", "vector", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+    to_shards = asked.join(sizes, "size").select(
+        "size", "range", "block", "id", "vector", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    )
     blocks = materialize(asked.select("size", "block").distinct(), f"{work}/blocks")
     to_blocks = graphs.join(blocks, "size")
 
@@ -225,7 +242,7 @@ def nearest_neighbours(
                     found.append(pd.DataFrame({"query_id": query, "vec_id": owners[other][order], "score": score[other][order]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    keys = ["size", "shard", "block"]
+    keys = ["size", "range", "shard", "block"]
     answers = to_shards.groupBy(*keys).cogroup(to_blocks.groupBy(*keys)).applyInPandas(answer, "query_id long, vec_id long, score double")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return answers.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
