@@ -167,3 +167,24 @@ def test_stream_writes_one_file_per_snapshot_and_batch_and_merges_late_rows(spar
     assert pq.read_schema(os.path.join(folder, names[0])).names[:4] == ["SRC_ID", "DST_ID", "VALUE_SATOSHI", "VALUE_USD"]
     got = sorted(tuple(r) for r in job.snapshot_edges().collect())
     assert got == [("2015", 1, 2, 16, 5.0, 3), ("2016", 4, 4, 3, 0.5, 1)]
+
+
+def test_a_large_snapshot_is_written_as_several_files(spark, tmp_root, monkeypatch):
+    import datetime as dt
+    from snapgraph.sources.tables import TABLE_SCHEMAS
+
+    monkeypatch.setattr("snapgraph.streaming.transfers.FILE_TRANSFERS", 100)
+    utc = dt.timezone.utc
+    # Made-up transfers: 450 of 2021 and 50 of 2020.
+    rows = [
+        (f"t{i}", 0, dt.datetime(2020 + (i >= 50), 6, 1, tzinfo=utc), i, i + 1, 1, 1.0, None, dt.datetime(2022, 1, 1, tzinfo=utc))
+        for i in range(500)
+    ]
+    job = TransferStream(spark, os.path.join(tmp_root, "large"), snapshot_resolution="year")
+    job.process_batch(spark.createDataFrame(rows, TABLE_SCHEMAS["transfers"]), 3)
+    folder = os.path.join(tmp_root, "large", "snapshots", "ledger-snapshot-year", "SNAPSHOT", "EDGES", "year")
+    names = [f"ledger-snapshot-date-2021-file-id-00000300{part}.snappy.parquet" for part in range(5)]
+    assert sorted(os.listdir(folder)) == ["ledger-snapshot-date-2020-file-id-000003000.snappy.parquet", *names]
+    assert max(pq.read_metadata(os.path.join(folder, name)).num_rows for name in names) < 200
+    got = sorted(tuple(r) for r in job.snapshot_edges().collect())
+    assert got == [(str(2020 + (i >= 50)), i, i + 1, 1, 1.0, 1) for i in range(500)]
