@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgraph.llm import byte_bpe, exact_dedup, near_dedup, neighbours, packing, secrets, sharding, token_counts, toxicity, warc
+from snapgraph.llm import (
+    byte_bpe, exact_dedup, mixing, near_dedup, neighbours, packing, periodic_runs, ranked_search, secrets, sharding, token_counts, toxicity, warc,
+)
 from snapgraph.sources.storage import new_work_dir
 
 SHARD_BYTES = 64 << 20
@@ -123,3 +125,32 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one, by inner product."""
     vectors = _table(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix with weighted sources takes."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every text: their number, the longest one, and digests.
+
+    Digests are of the list of runs and of the text without its repeated words.
+    """
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text")).drop("text")
+    # Of runs with equal length the first, then the one with the shortest period.
+    ranked = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"], r.alias("run")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", F.array_max(ranked)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
