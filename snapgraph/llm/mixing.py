@@ -32,7 +32,9 @@ SHARE = 1.5
 #: No source is taken more often than this.
 MOST = 2.0
 #: Documents that one group pairs, about.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 2_000
+#: A group is drawn again, so many times at most, while the document left over is longer than this share of it.
+DRAWS, LEFT_OVER = 20, 0.0005
 
 
 def _count_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -91,8 +93,15 @@ def _settle_group(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("size", "descending"), ("mark", "ascending")])
     sizes, chances = (rows.column(name).to_numpy().astype(np.float64) for name in ("size", "chance"))
     rng = np.random.default_rng(rows.column("mark")[0].as_py() & (2**63 - 1))
-    settled = pa.array(settle(sizes, chances, rng.random(len(sizes))))
-    return rows.set_column(rows.column_names.index("chance"), "chance", settled)
+    least, best = np.inf, chances
+    for _ in range(DRAWS):
+        settled = settle(sizes, chances, rng.random(len(sizes)))
+        left = (sizes * np.minimum(settled, 1 - settled)).sum()
+        if left < least:
+            least, best = left, settled
+        if least <= LEFT_OVER * sizes.sum():
+            break
+    return rows.set_column(rows.column_names.index("chance"), "chance", pa.array(best))
 
 
 def mix_sources(
@@ -154,7 +163,7 @@ def mix_sources(
         fewer = F.ceil(F.col("groups") / group_rows)
         rows = rows.withColumn("groups", fewer).withColumn("group", F.pmod("mark", "groups"))
     # One document per source is left, and chance alone decides.
-    drawn = F.pmod(F.xxhash64("mark"), F.lit(1 << 30)) / float(1 << 30)
+    drawn = F.pmod(F.xxhash64("mark"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     done.append(rows.withColumn("chance", (drawn < F.col("chance")).cast("double")))
     settled = done[0]
     for part in done[1:]:

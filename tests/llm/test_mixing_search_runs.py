@@ -170,7 +170,7 @@ def mix_docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string")
 
 
-@pytest.mark.parametrize("group_rows", [50_000, 40])
+@pytest.mark.parametrize("group_rows", [2_000, 40])
 def test_mix_meets_targets(mix_docs, group_rows):
     rows = mixing.mix_sources(mix_docs.withColumn("size", F.lit("clash")), group_rows=group_rows).collect()
     docs = mix_docs.collect()
