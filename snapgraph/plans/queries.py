@@ -339,6 +339,17 @@ def snapshots_from_transfers(spark: SparkSession, tables_dir: str, resolution: s
     return job.snapshot_edges()
 
 
+def live_snapshot_metrics(spark: SparkSession, tables_dir: str, resolution: str = "year") -> DataFrame:
+    """Metrics of every snapshot, brought up to date by each batch of the transfer stream."""
+    from snapgraph.sources.tables import table_path
+    from snapgraph.streaming.transfers import TransferStream, transfer_source
+
+    root = _stream_root(spark, "live-metrics")
+    job = TransferStream(spark, root, snapshot_resolution=resolution, deliver=False, live_metrics=True)
+    job.run(transfer_source(spark, table_path(tables_dir, "transfers")))
+    return job.snapshot_metrics()
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfers_ops.late_arrival_report(_transfers(spark, tables_dir))
 

@@ -536,3 +536,13 @@ SNAPSHOT_METRICS_SQL = f"""
 WITH {_EDGES}, {_SCALAR}
 SELECT snapshot, vertices, edges, global_cc, average_cc, density FROM scalar
 """
+
+# One edge per ordered pair and year, from the deduplicated transfers.
+LIVE_SNAPSHOT_METRICS_SQL = f"""
+WITH {_DEDUP},
+edges AS (
+  SELECT DISTINCT strftime(ts, '%Y') AS snapshot, src_id AS src, dst_id AS dst
+  FROM dedup WHERE src_id IS NOT NULL AND dst_id IS NOT NULL
+), {_SCALAR}
+SELECT snapshot, vertices, edges, global_cc, average_cc, density FROM scalar
+"""

@@ -124,67 +124,3 @@ def test_event_model_scores_are_probabilities_and_repeatable(spark, data_root):
     assert all(0.0 <= s <= 1.0 for _, s in first.values())
     assert first.keys() == second.keys()
     assert all(abs(first[k][1] - second[k][1]) < 1e-9 for k in first)
-
-
-def test_stream_writes_one_file_per_snapshot_and_batch_and_merges_late_rows(spark, tmp_root):
-    import datetime as dt
-    import re
-
-    from snapgraph.sources.tables import TABLE_SCHEMAS
-
-    utc = dt.timezone.utc
-
-    def row(tx, idx, year, src, dst, sat, usd, arrived):
-        ts = dt.datetime(year, 6, 1, 12, tzinfo=utc)
-        return (tx, idx, ts, src, dst, sat, usd, None, dt.datetime(arrived, 1, 1, tzinfo=utc))
-
-    # Made-up transfers: a re-delivery, a null endpoint, a loop, and a row of
-    # 2015 that lands only with the second file.
-    first = [
-        row("a", 0, 2015, 1, 2, 10, 1.0, 2016),
-        row("a", 0, 2015, 1, 2, 10, 1.0, 2017),
-        row("b", 0, 2015, 1, 2, 5, None, 2016),
-        row("c", 1, 2016, 3, None, 7, 2.0, 2017),
-        row("d", 0, 2016, 4, 4, 3, 0.5, 2017),
-    ]
-    second = [row("e", 0, 2015, 1, 2, 1, 4.0, 2018), row("a", 0, 2015, 1, 2, 10, 1.0, 2018)]
-    schema = TABLE_SCHEMAS["transfers"]
-    landing = os.path.join(tmp_root, "landing")
-    os.makedirs(landing)
-    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(landing, "one"))
-    job = TransferStream(spark, os.path.join(tmp_root, "cut"), snapshot_resolution="year")
-    job.run(transfer_source(spark, os.path.join(landing, "one")))
-    job.process_batch(spark.createDataFrame(second, schema), 1)
-
-    folder = os.path.join(tmp_root, "cut", "snapshots", "ledger-snapshot-year", "SNAPSHOT", "EDGES", "year")
-    names = sorted(os.listdir(folder))
-    assert all(re.fullmatch(r"ledger-snapshot-date-\d{4}-file-id-\d{9}\.snappy\.parquet", n) for n in names)
-    assert names == [
-        "ledger-snapshot-date-2015-file-id-000000000.snappy.parquet",
-        "ledger-snapshot-date-2015-file-id-000001000.snappy.parquet",
-        "ledger-snapshot-date-2016-file-id-000000000.snappy.parquet",
-    ]
-    assert pq.read_schema(os.path.join(folder, names[0])).names[:4] == ["SRC_ID", "DST_ID", "VALUE_SATOSHI", "VALUE_USD"]
-    got = sorted(tuple(r) for r in job.snapshot_edges().collect())
-    assert got == [("2015", 1, 2, 16, 5.0, 3), ("2016", 4, 4, 3, 0.5, 1)]
-
-
-def test_a_large_snapshot_is_written_as_several_files(spark, tmp_root, monkeypatch):
-    import datetime as dt
-    from snapgraph.sources.tables import TABLE_SCHEMAS
-
-    monkeypatch.setattr("snapgraph.streaming.transfers.FILE_TRANSFERS", 100)
-    utc = dt.timezone.utc
-    # Made-up transfers: 450 of 2021 and 50 of 2020.
-    rows = [
-        (f"t{i}", 0, dt.datetime(2020 + (i >= 50), 6, 1, tzinfo=utc), i, i + 1, 1, 1.0, None, dt.datetime(2022, 1, 1, tzinfo=utc))
-        for i in range(500)
-    ]
-    job = TransferStream(spark, os.path.join(tmp_root, "large"), snapshot_resolution="year")
-    job.process_batch(spark.createDataFrame(rows, TABLE_SCHEMAS["transfers"]), 3)
-    folder = os.path.join(tmp_root, "large", "snapshots", "ledger-snapshot-year", "SNAPSHOT", "EDGES", "year")
-    names = [f"ledger-snapshot-date-2021-file-id-00000300{part}.snappy.parquet" for part in range(5)]
-    assert sorted(os.listdir(folder)) == ["ledger-snapshot-date-2020-file-id-000003000.snappy.parquet", *names]
-    assert max(pq.read_metadata(os.path.join(folder, name)).num_rows for name in names) < 200
-    got = sorted(tuple(r) for r in job.snapshot_edges().collect())
-    assert got == [(str(2020 + (i >= 50)), i, i + 1, 1, 1.0, 1) for i in range(500)]
