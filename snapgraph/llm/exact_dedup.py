@@ -16,8 +16,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapgraph.llm.rows import number_rows
-from snapgraph.sources.storage import materialize, new_work_dir
+from snapgraph.llm.rows import free_name, number_rows
+from snapgraph.operators.skew import SMALL_ROWS
+from snapgraph.sources.storage import materialize, new_work_dir, write_and_count
 
 CHUNK = r"(?s).{512,4096}?(?:[.!?。！？]\s|\z)|.{1,4096}"
 
@@ -60,17 +61,24 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     shared_ids = (
         chunks.select("id", "proof").distinct().groupBy("id").count().where(F.col("count") > 1).select("id")
     )
-    proofs = (
-        chunks.join(shared_ids, "id", "left_semi")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "proof"))).alias("proofs"))
-    )
-    recipes = materialize(
-        recipes.join(proofs, "row", "left").select(
-            "id", "row", "text_sha256", F.struct(F.col("chunks.id").alias("ids"), F.coalesce("proofs", F.array()).alias("proofs")).alias("recipe")
-        ),
-        f"{work}/verified",
-    )
+    collisions = write_and_count(shared_ids, f"{work}/shared-ids")
+    if collisions:
+        shared_ids = docs.sparkSession.read.parquet(f"{work}/shared-ids")
+        # Next to none of 64-bit identifiers are shared, so the chunks stay where they are.
+        shared_ids = F.broadcast(shared_ids) if collisions <= SMALL_ROWS else shared_ids
+        proofs = (
+            chunks.join(shared_ids, "id", "left_semi")
+            .groupBy("row")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "proof"))).alias("proofs"))
+        )
+        recipes = materialize(
+            recipes.join(proofs, "row", "left").select("id", "row", "text_sha256", "chunks", F.coalesce("proofs", F.array()).alias("proofs")),
+            f"{work}/verified",
+        )
+    else:
+        recipes = recipes.withColumn("proofs", F.array().cast("array<struct<place:int,proof:binary>>"))
+    recipe = F.struct(F.col("chunks.id").alias("ids"), "proofs").alias("recipe")
+    recipes = recipes.select("id", "row", "text_sha256", recipe)
     groups = materialize(
         recipes.groupBy("recipe")
         .agg(F.max(F.struct("id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
@@ -94,7 +102,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "
     ``stored`` is as in ``number_rows``.
     """
     work = new_work_dir(docs.sparkSession, "without-duplicates")
-    numbered = number_rows(docs, stored)
-    found = exact_duplicates(numbered, id_col, text, row="_row")
-    dropped = materialize(found.where(~F.col("kept")).select(F.col("row").alias("_row")), f"{work}/dropped")
-    return numbered.join(dropped, "_row", "left_anti").drop("_row")
+    row = free_name(docs, "_row")
+    numbered = number_rows(docs, stored, row)
+    found = exact_duplicates(numbered, id_col, text, row=row)
+    dropped = materialize(found.where(~F.col("kept")).select(F.col("row").alias(row)), f"{work}/dropped")
+    return numbered.join(dropped, row, "left_anti").drop(row)

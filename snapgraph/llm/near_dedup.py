@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapgraph.llm.rows import number_rows
+from snapgraph.llm.rows import free_name, number_rows
 from snapgraph.llm.words import Memo, in_small_parts
 from snapgraph.operators.components import weak_components
 from snapgraph.sources.storage import materialize, new_work_dir
@@ -301,7 +301,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     ``stored`` is as in ``number_rows``.
     """
     work = new_work_dir(docs.sparkSession, "without-near-duplicates")
-    numbered = number_rows(docs, stored)
-    found = near_duplicates(numbered, id_col, text, row="_row")
-    dropped = materialize(found.where(~F.col("kept")).select(F.col("row").alias("_row")), f"{work}/dropped")
-    return numbered.join(dropped, "_row", "left_anti").drop("_row")
+    row = free_name(docs, "_row")
+    numbered = number_rows(docs, stored, row)
+    found = near_duplicates(numbered, id_col, text, row=row)
+    dropped = materialize(found.where(~F.col("kept")).select(F.col("row").alias(row)), f"{work}/dropped")
+    return numbered.join(dropped, row, "left_anti").drop(row)

@@ -119,20 +119,23 @@ def _slots(plan: list[tuple[list[int], int]]) -> tuple[np.ndarray, np.ndarray, n
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows whose ``length`` is 1 to ``capacity``.
 
-    The pieces of a sequence follow each other without gaps from offset 0.
+    The pieces of a sequence follow each other without gaps from offset 0.  Columns
+    of ``pieces`` named ``sequence_id`` or ``offset`` are replaced; all others stay.
     """
+    kept = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    pieces = pieces.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("piece"), F.col(length).alias("length"))
     work = new_work_dir(pieces.sparkSession, "packing")
     stored = materialize(
         pieces.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}), f"{work}/pieces"
     )
-    per_part = materialize(stored.groupBy("_part", length).agg(F.count(F.lit(1)).alias("_n")), f"{work}/counts")
-    totals = per_part.groupBy(length).agg(F.sum("_n").alias("n")).collect()  # at most ``capacity`` rows
-    slots = pieces.sparkSession.sparkContext.broadcast(_slots(plan_packing({r[length]: r["n"] for r in totals}, capacity)))
+    per_part = materialize(stored.groupBy("_part", "length").agg(F.count(F.lit(1)).alias("_n")), f"{work}/counts")
+    totals = per_part.groupBy("length").agg(F.sum("_n").alias("n")).collect()  # at most ``capacity`` rows
+    slots = pieces.sparkSession.sparkContext.broadcast(_slots(plan_packing({r["length"]: r["n"] for r in totals}, capacity)))
 
-    earlier = Window.partitionBy(length).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_part.select("_part", length, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("_part", length).orderBy("_row")
-    numbered = stored.withColumn("_number", F.row_number().over(within)).join(before, ["_part", length])
+    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_part.select("_part", "length", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_part", "length").orderBy("_row")
+    numbered = stored.withColumn("_number", F.row_number().over(within)).join(before, ["_part", "length"])
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(lengths: pd.Series, numbers: pd.Series) -> pd.DataFrame:
@@ -141,8 +144,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str
         at = np.searchsorted(keys, own, side="right") - 1
         return pd.DataFrame({"sequence_id": sequences[at] + own - keys[at], "offset": offsets[at]})
 
-    return numbered.withColumn("_place", place(F.col(length), F.col("_before") + F.col("_number") - 1)).select(
-        *pieces.columns, "_place.*"
+    return numbered.withColumn("_place", place(F.col("length"), F.col("_before") + F.col("_number") - 1)).select(
+        "piece.*", "_place.*"
     )
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapgraph.llm.rows import number_rows
+from snapgraph.llm.rows import free_name, number_rows
 from snapgraph.sources.storage import materialize, new_work_dir
 
 #: kind -> (pattern, group with the value, least length of the value), in order of report.
@@ -168,10 +168,11 @@ def mask_secrets(
     one, follows the new text.  ``stored`` is as in ``number_rows``.
     """
     work = new_work_dir(docs.sparkSession, "masked")
-    numbered = number_rows(docs, stored)
-    found = find_secrets(numbered, id_col, text, owner, owner, row="_row")
+    row, own = free_name(docs, "_row"), free_name(docs, "_live")
+    numbered = number_rows(docs, stored, row)
+    found = find_secrets(numbered, id_col, text, owner, owner, row=row)
     live = materialize(
-        found.select(F.col("row").alias("_row"), F.filter("found", lambda s: s["live"]).alias("_live")).where(F.size("_live") > 0),
+        found.select(F.col("row").alias(row), F.filter("found", lambda s: s["live"]).alias(own)).where(F.size(own) > 0),
         f"{work}/live",
     )
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
@@ -182,12 +183,12 @@ def mask_secrets(
         text_ = F.when(span["value_start"] >= done["at"], F.concat(done["text"], between, F.lit(MASK))).otherwise(done["text"])
         return F.struct(text_.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    by_value = F.array_sort(F.transform("_live", lambda s: F.struct(s["value_start"].alias("value_start"), s["end"].alias("end"))))
+    by_value = F.array_sort(F.transform(own, lambda s: F.struct(s["value_start"].alias("value_start"), s["end"].alias("end"))))
     masked = F.aggregate(
         by_value, start, mask, lambda done: F.concat(done["text"], F.substring(body, done["at"] + 1, F.char_length(body)))
     )
-    out = numbered.join(live, "_row", "left").withColumn(text, F.when(F.col("_live").isNull(), body).otherwise(masked))
+    out = numbered.join(live, row, "left").withColumn(text, F.when(F.col(own).isNull(), body).otherwise(masked))
     if "n_chars" in docs.columns:
-        changed = F.col("_live").isNotNull()
+        changed = F.col(own).isNotNull()
         out = out.withColumn("n_chars", F.when(changed, F.char_length(body).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)

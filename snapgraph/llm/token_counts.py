@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapgraph.llm.rows import free_name
 from snapgraph.llm.words import Memo, pretokens
 
 
@@ -79,7 +80,8 @@ def _matcher(rank_file: bytes) -> LongestMatch:
 def count_tokens(docs: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
     """Add ``n_words`` and ``n_tokens``: pre-tokens, and their tokens by longest match.
 
-    Null and empty texts have none of either.
+    Null and empty texts have none of either.  Columns of ``docs`` with one of the
+    two names are replaced; all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Path(rank_path).read_bytes())
 
@@ -91,6 +93,7 @@ def count_tokens(docs: DataFrame, rank_path: str, text: str = "text") -> DataFra
             yield pd.DataFrame(rows, columns=["n_words", "n_tokens"], dtype="int64")
 
     counted = F.pandas_udf(count, "n_words long, n_tokens long")(F.coalesce(F.col(text), F.lit("")))
-    return docs.withColumn("counted", counted).withColumns(
-        {"n_words": F.col("counted.n_words"), "n_tokens": F.col("counted.n_tokens")}
-    ).drop("counted")
+    both = free_name(docs, "counted")
+    return docs.withColumn(both, counted).withColumns(
+        {"n_words": F.col(both)["n_words"], "n_tokens": F.col(both)["n_tokens"]}
+    ).drop(both)

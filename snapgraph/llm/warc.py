@@ -51,7 +51,7 @@ def _record(row, date: str) -> bytes:
     revisit = not pd.isna(row.refers_to)
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<{PAGE}{'' if pd.isna(row.page_id) else int(row.page_id)}>",
+        "WARC-Record-ID": f"<{PAGE}{'' if pd.isna(row.page_id) else row.page_id}>",
         "WARC-Date": date,
         "WARC-Payload-Digest": f"sha256:{row.digest}",
     }
@@ -59,7 +59,7 @@ def _record(row, date: str) -> bytes:
         fields["WARC-Target-URI"] = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", row.url)
     if revisit:
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        fields["WARC-Refers-To"] = f"<{PAGE}{int(row.refers_to)}>"
+        fields["WARC-Refers-To"] = f"<{PAGE}{row.refers_to}>"
     else:
         block += row.payload
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
@@ -78,10 +78,10 @@ def parse_record(data: bytes) -> dict:
     http, _, payload = rest[: int(warc["Content-Length"])].partition(b"\r\n\r\n")
     page, refers_to = (warc.get(name, "").strip("<>").removeprefix(PAGE) for name in ("WARC-Record-ID", "WARC-Refers-To"))
     return {
-        "page_id": int(page) if page else None,
+        "page_id": page or None,
         "url": warc.get("WARC-Target-URI"),
         "record_type": warc["WARC-Type"],
-        "refers_to": int(refers_to) if refers_to else None,
+        "refers_to": refers_to or None,
         "payload_bytes": int(fields(http)["Content-Length"]),
         "payload_digest": warc["WARC-Payload-Digest"].removeprefix("sha256:"),
         "payload": payload if warc["WARC-Type"] == "response" else None,
@@ -109,7 +109,9 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     )
     shared = materialize(shared, f"{folder}/shared-payloads")
     refers_to = F.when(F.col("page_id") > F.col("first"), F.col("first"))
-    records = rows.join(shared, "digest", "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
+    # Ids go to Python as text: pandas would turn a column of numbers and nulls into floats.
+    page, first = F.col("page_id").cast("string").alias("page_id"), refers_to.cast("string").alias("refers_to")
+    records = rows.join(shared, "digest", "left").select(page, "url", "payload", "digest", first)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # A new name for every attempt: only the attempt that succeeds gets its captures into the index.
@@ -122,7 +124,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
                 packer = zlib.compressobj(wbits=GZIP)
                 data = packer.compress(_record(row, date)) + packer.flush()
                 stream.write(data)
-                page = "-" if pd.isna(row.page_id) else int(row.page_id)
+                page = "-" if pd.isna(row.page_id) else row.page_id
                 captures.append((f"{url_key(row.url)} {page}", name, at, len(data)))
                 at += len(data)
             yield pd.DataFrame(captures, columns=["key", "archive", "offset", "length"])
@@ -229,13 +231,14 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
                         name, archive = row.archive, files.open_input_file(f"{base}/{row.archive}")
                     archive.seek(row.offset)
                     records.append(parse_record(zlib.decompress(archive.read(row.length), GZIP)))
-                yield pd.DataFrame(records).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(records)
 
     in_order = captures.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
-    return in_order.mapInPandas(
+    found = in_order.mapInPandas(
         read,
-        "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary",
+        "page_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary",
     )
+    return found.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
 def page_keys(pages: DataFrame) -> DataFrame:
