@@ -29,7 +29,7 @@ from snapgraph.plans import pipeline
 from snapgraph.operators.pagerank import pagerank as _pagerank
 from snapgraph.plans.metrics import vertex_metrics
 from snapgraph.sources.catalog import snapshot_catalog as _catalog
-from snapgraph.sources.edges import clean_edges, edge_table, missing_file_columns, raw_edge_table
+from snapgraph.sources.edges import clean_edges, edge_table, file_footers, list_files, raw_edge_table, require_columns
 from snapgraph.sources.storage import new_work_dir
 from snapgraph.sources.tables import read_table, table_path
 
@@ -50,9 +50,7 @@ def read_snapshot_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every part file must have the edge columns; Spark would fill a missing one with nulls.
     """
-    bad = missing_file_columns(spark, table_path(tables_dir, "snapshot_edges")).take(5)
-    if bad:
-        raise ValueError(f"edge files lack declared columns: {[(r.path, r.missing) for r in bad]}")
+    require_columns(file_footers(list_files(spark, table_path(tables_dir, "snapshot_edges"))))
     return clean_edges(raw_edge_table(spark, tables_dir))
 
 

@@ -35,30 +35,41 @@ DELIVERED_GLOB = "*-{res}/SNAPSHOT/EDGES/{res}/*-date-*-file-id-*.snappy.parquet
 CLEAN_EDGE_COLUMNS = ["resolution", "snapshot", "src", "dst", "value_satoshi", "value_usd"]
 
 
-def _footer_columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow.parquet as pq
 
-    for pdf in batches:
-        cols = []
-        for path in pdf["path"]:
+    for batch in batches:
+        found = []
+        for path in batch["path"]:
             fs, local = arrow_filesystem(path)
-            with fs.open_input_file(local) as fh:
-                cols.append(",".join(pq.read_schema(fh).names))
-        yield pd.DataFrame({"path": pdf["path"], "columns": cols})
+            with fs.open_input_file(local) as file:
+                footer = pq.ParquetFile(file)
+                found.append((path, ",".join(footer.schema_arrow.names).lower(), footer.metadata.num_rows))
+        yield pd.DataFrame(found, columns=["path", "columns", "file_rows"])
 
 
-def missing_file_columns(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Files among ``paths`` whose Parquet footer lacks a declared edge column.
+def file_footers(files: DataFrame) -> DataFrame:
+    """``(path, file_rows, missing)`` of Parquet ``files`` (path): their rows and the declared edge columns they lack.
 
-    Footers are read in parallel on the executors; only the offending file
-    names come back.
+    Footers are read in parallel by the tasks.
     """
-    listing = spark.read.format("binaryFile").load(paths).select("path")
-    footers = listing.mapInPandas(_footer_columns, "path string, columns string")
-    cols = F.split(F.lower("columns"), ",")
-    wanted = [f.name.lower() for f in EDGE_FILE_SCHEMA.fields]
-    lacks = F.filter(F.array(*[F.lit(w) for w in wanted]), lambda w: ~F.array_contains(cols, w))
-    return footers.select("path", lacks.alias("missing")).where(F.size("missing") > 0)
+    footers = files.select("path").mapInPandas(_read_footers, "path string, columns string, file_rows long")
+    wanted = F.array(*[F.lit(f.name.lower()) for f in EDGE_FILE_SCHEMA.fields])
+    return footers.select("path", "file_rows", F.array_except(wanted, F.split("columns", ",")).alias("missing"))
+
+
+def require_columns(footers: DataFrame) -> None:
+    """Raise an error that names a file when any of ``footers`` lacks a declared column."""
+    bad = footers.where(F.size("missing") > 0).agg(F.min(F.struct("path", "missing")).alias("first"), F.count(F.lit(1)).alias("files"))
+    first, files = bad.first()
+    if files:
+        raise ValueError(f"{files} edge file(s) lack declared columns, first {first.path}: {first.missing}")
+
+
+def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``(path)`` of every Parquet file at or below ``paths``; no content is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    return reader.load(paths).select("path")
 
 
 def read_edge_files(
@@ -70,9 +81,7 @@ def read_edge_files(
     where ``source_file`` is the file each row came from.
     """
     if check_columns:
-        bad = missing_file_columns(spark, paths).take(5)
-        if bad:
-            raise ValueError(f"edge files lack declared columns: {[(r.path, r.missing) for r in bad]}")
+        require_columns(file_footers(list_files(spark, paths)))
     df = spark.read.schema(EDGE_FILE_SCHEMA).parquet(*([paths] if isinstance(paths, str) else paths))
     return df.select(
         F.col("_metadata.file_path").alias("source_file"),
