@@ -7,11 +7,16 @@ equal regions get equal darts in all texts.  The earliest dart per coordinate
 is the signature (Christiani, "DartMinHash", 2020): two texts agree in a
 coordinate with a probability equal to their weighted Jaccard similarity.
 
-Texts that agree in a whole band share a bucket.  All members of a bucket are
-compared on the shingles themselves, inside the tasks: a large bucket is cut
-into blocks, and each pair of blocks is one piece of work of bounded size.  A
-piece returns at most one link per member, enough to connect what is similar,
-so a group of thousands of copies never becomes a list of all its pairs.
+Two texts are similar when most words of the longer one lie in passages of five
+words or more that both have.  A changed word then costs one word, where it would
+cost five of the shingles.
+
+Texts that agree in a whole band share a bucket.  Members of a bucket are compared
+on the shingles themselves, inside the tasks, in blocks of bounded size.  A large
+bucket is first compared within its blocks, then by one text for each class of
+linked texts in a block, and last between those blocks whose classes still differ.
+A piece of work returns at most one link per member, so a group of thousands of
+copies becomes neither a list nor a comparison of all its pairs.
 """
 
 from __future__ import annotations
@@ -33,8 +38,9 @@ from snapgraph.sources.storage import materialize, new_work_dir
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: At a similarity of 0.8, 20 bands of 5 coordinates miss a pair with probability 0.0004.
-BANDS, ROWS = 20, 5
+#: With 25 bands of 4 coordinates, two texts that have 60 % of all their shingles in common miss each other with
+#: probability 0.03, and with 80 % next to never.
+BANDS, ROWS = 25, 4
 COORDINATES = BANDS * ROWS
 #: Members of a bucket that are compared with as many others at a time.
 BLOCK = 512
@@ -63,7 +69,7 @@ def word_hashes(text: str, memo: Memo) -> np.ndarray:
 
 
 def shingle_regions(words: np.ndarray) -> np.ndarray:
-    """Sorted distinct hashes, one for each occurrence of each shingle.
+    """Distinct hashes, one for each occurrence of each shingle, in the order of the text.
 
     A text of one to four words is a single shingle; one without words has none.
     """
@@ -73,11 +79,14 @@ def shingle_regions(words: np.ndarray) -> np.ndarray:
     shingles = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
         shingles = _mix(shingles + words[i : len(shingles) + i])
-    shingles.sort()
+    order = np.argsort(shingles, kind="stable")
+    shingles = shingles[order]
     first = np.concatenate(([True], shingles[1:] != shingles[:-1]))
     places = np.arange(len(shingles))
     occurrence = places - np.maximum.accumulate(np.where(first, places, 0))
-    return np.sort(_mix(shingles + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+    regions = np.empty_like(shingles)
+    regions[order] = _mix(shingles + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return regions
 
 
 def dart_signature(regions: np.ndarray) -> np.ndarray:
@@ -138,25 +147,35 @@ def _regions(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         )
 
 
-def similar_texts(regions: list[np.ndarray], similarity: float) -> np.ndarray:
-    """For each text the first one that similar texts, step by step, connect it to."""
-    n, sizes = len(regions), np.array([len(r) for r in regions])
-    row = np.repeat(np.arange(n), sizes)
-    _, column, texts = np.unique(np.concatenate(regions), return_inverse=True, return_counts=True)
+def shared_counts(values: list[np.ndarray]) -> np.ndarray:
+    """How many of its distinct values each array shares with each other one."""
+    n = len(values)
+    row = np.repeat(np.arange(n), [len(v) for v in values])
+    _, column, texts = np.unique(np.concatenate(values), return_inverse=True, return_counts=True)
     shared = texts[column] > 1
     row, column = row[shared], column[shared]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     both = np.zeros((n, n), np.float32)
     at = 0
-    while at < len(column):  # shingles a few thousand at a time, as columns of a 0/1 matrix
+    while at < len(column):  # values a few thousand at a time, as columns of a 0/1 matrix
         end = int(np.searchsorted(column, column[at] + 4096))
         names, own = np.unique(column[at:end], return_inverse=True)
         has = np.zeros((n, len(names)), np.float32)
         has[row[at:end], own] = 1
         both += has @ has.T
         at = end
-    similar = both >= similarity * (sizes[:, None] + sizes - both)
+    return both
+
+
+def similar_texts(regions: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each text the first one that similar texts, step by step, connect it to."""
+    n = len(regions)
+    # A common passage of k words has k - 4 common shingles, and k - 5 pairs of neighbouring ones.
+    pairs = [r[:-1].astype(np.int64) << 32 | r[1:].view(np.uint32) for r in regions]
+    words = SHINGLE * shared_counts(regions) - (SHINGLE - 1) * shared_counts(pairs)
+    sizes = np.array([len(r) + SHINGLE - 1 for r in regions])
+    similar = words >= similarity * np.maximum(sizes[:, None], sizes)
     np.fill_diagonal(similar, True)
     first = np.arange(n)
     while True:
@@ -216,6 +235,66 @@ def _sift(rows: DataFrame, wanted: DataFrame, path: str) -> DataFrame:
     return rows.join(sieve, F.bitmap_bucket_number(mark) == F.col("bucket")).where(marked).select(*rows.columns)
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """(band, node, blocks, own): the block of each member among the ``blocks`` of its bucket."""
+    return members.select("band", "node", "blocks", F.pmod(F.xxhash64("band", "node"), "blocks").alias("own"))
+
+
+def _compare(pairs: DataFrame, regions: DataFrame, similarity: float, path: str) -> DataFrame:
+    """Links (a, b) between the nodes that share a pair of blocks: band, low, high, node."""
+    pieces = pairs.join(regions, "node").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    return materialize(pieces.mapInPandas(_link(similarity), "a long, b long").distinct(), path)
+
+
+def _link_buckets(members: DataFrame, regions: DataFrame, similarity: float, work: str) -> DataFrame:
+    """(node, component) of all members that similar texts of their buckets connect.
+
+    Every pair of texts that share a bucket is compared, unless both turned out to
+    be of one class before.
+    """
+    within = members.select("band", "node", F.col("own").alias("low"), F.col("own").alias("high"))
+    links = _compare(within, regions, similarity, f"{work}/links")
+    found = _components(links, f"{work}/components")
+    large = members.where(F.col("blocks") > 1)
+    if large.isEmpty():
+        return found
+
+    def classed(path: str) -> DataFrame:
+        joined = large.join(found, "node", "left")
+        return materialize(joined.select(*large.columns, F.coalesce("component", "node").alias("class")), path)
+
+    # One text for each class in a block; these meet in blocks of their own.
+    firsts = classed(f"{work}/large").groupBy("band", "own", "class").agg(F.min("node").alias("node"))
+    firsts = materialize(firsts.select("band", "node"), f"{work}/firsts")
+    sizes = firsts.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pairs = _in_blocks(firsts.join(sizes, "band")).select("band", "node", "own", other.alias("other")).select(
+        "band", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    )
+    links = links.unionByName(_compare(pairs, regions, similarity, f"{work}/links-of-firsts"))
+    found = _components(links, f"{work}/components-of-firsts")
+
+    # Blocks whose classes still differ; blocks without a second text of any class have been compared.
+    placed = classed(f"{work}/large-again")
+    blocks = placed.groupBy("band", "own", "blocks").agg(
+        F.min("class").alias("least"), F.max("class").alias("most"), (F.count(F.lit(1)) > F.count_distinct("class")).alias("more")
+    )
+    blocks = materialize(blocks, f"{work}/blocks")
+    following = F.explode(F.sequence("own", F.col("blocks") - 1)).alias("high")
+    low = blocks.select("band", F.col("own").alias("low"), following, "least", "most", "more").where(F.col("low") < F.col("high"))
+    high = blocks.select("band", F.col("own").alias("high"), *[F.col(c).alias(f"{c}2") for c in ("least", "most", "more")])
+    differ = F.least("least", "least2") < F.greatest("most", "most2")
+    open_ = materialize(
+        low.join(high, ["band", "high"]).where(differ & (F.col("more") | F.col("more2"))).select("band", "low", "high"), f"{work}/open"
+    )
+    if open_.isEmpty():
+        return found
+    sides = [placed.select("band", "node", F.col("own").alias(side)).join(open_, ["band", side]) for side in ("low", "high")]
+    pairs = sides[0].unionByName(sides[1])
+    links = links.unionByName(_compare(pairs, regions, similarity, f"{work}/links-of-blocks"))
+    return _components(links, f"{work}/components-of-blocks")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -225,7 +304,8 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per row of ``docs``: id, class_id, class_size and kept.
 
-    Texts are linked from ``similarity`` on, and a class is what links connect;
+    Texts are linked when at least ``similarity`` of the longer one's words lie in
+    passages of five words or more that both have, and a class is what links connect;
     texts with the same words always share one.  The row with the largest id
     stays, and gives the class its id.  A null text counts as empty; texts without
     words are copies only when identical.  ``row`` may name a column with a unique number
@@ -249,7 +329,7 @@ def near_duplicates(
     buckets = texts.select("node", F.explode("bands").alias("band"))
     crowded = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
     crowded = materialize(crowded.select("band", F.ceil(F.col("size") / BLOCK).alias("blocks")), f"{work}/crowded")
-    members = materialize(buckets.join(crowded, "band"), f"{work}/members")
+    members = materialize(_in_blocks(buckets.join(crowded, "band")), f"{work}/members")
 
     # The shingles of texts that share a bucket, read again from the documents.
     shared = texts.join(members.select("node").distinct(), "node", "left_semi")
@@ -262,14 +342,7 @@ def near_duplicates(
     )
     regions = materialize(regions, f"{work}/regions")
 
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocks = members.select("band", "node", own.alias("own"), other.alias("other")).select(
-        "band", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    )
-    pieces = blocks.join(regions, "node").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-    links = materialize(pieces.mapInPandas(_link(similarity), "a long, b long").distinct(), f"{work}/links")
-    found = _components(links, f"{work}/components")
+    found = _link_buckets(members, regions, similarity, work)
     classes = materialize(
         texts.select("text_key", "node")
         .join(found, "node", "left")
