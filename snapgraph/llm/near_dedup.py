@@ -41,6 +41,7 @@ SIMILARITY = 0.8
 #: With 25 bands of 4 coordinates, two texts that have 60 % of all their shingles in common miss each other with
 #: probability 0.03, and with 80 % next to never.
 BANDS, ROWS = 25, 4
+EARLY_BANDS = 5
 COORDINATES = BANDS * ROWS
 #: Members of a bucket that are compared with as many others at a time.
 BLOCK = 512
@@ -237,27 +238,31 @@ def _sift(rows: DataFrame, wanted: DataFrame, path: str) -> DataFrame:
 
 def _in_blocks(members: DataFrame) -> DataFrame:
     """(band, node, blocks, own): the block of each member among the ``blocks`` of its bucket."""
-    return members.select("band", "node", "blocks", F.pmod(F.xxhash64("band", "node"), "blocks").alias("own"))
+    return members.select("band", "node", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("own"))
 
 
 def _compare(pairs: DataFrame, regions: DataFrame, similarity: float, path: str) -> DataFrame:
     """Links (a, b) between the nodes that share a pair of blocks: band, low, high, node."""
-    pieces = pairs.join(regions, "node").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    # In order of node, so that a group that shares several buckets gives the same links in each.
+    pieces = pairs.join(regions, "node").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "node")
     return materialize(pieces.mapInPandas(_link(similarity), "a long, b long").distinct(), path)
 
 
-def _link_buckets(members: DataFrame, regions: DataFrame, similarity: float, work: str) -> DataFrame:
-    """(node, component) of all members that similar texts of their buckets connect.
+def _link_buckets(
+    members: DataFrame, regions: DataFrame, similarity: float, work: str, known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(node, component) of all members that similar texts of their buckets connect, and the links (a, b).
 
     Every pair of texts that share a bucket is compared, unless both turned out to
-    be of one class before.
+    be of one class before.  ``known`` links count as well.
     """
     within = members.select("band", "node", F.col("own").alias("low"), F.col("own").alias("high"))
     links = _compare(within, regions, similarity, f"{work}/links")
+    links = links if known is None else links.unionByName(known)
     found = _components(links, f"{work}/components")
     large = members.where(F.col("blocks") > 1)
     if large.isEmpty():
-        return found
+        return found, links
 
     def classed(path: str) -> DataFrame:
         joined = large.join(found, "node", "left")
@@ -288,11 +293,11 @@ def _link_buckets(members: DataFrame, regions: DataFrame, similarity: float, wor
         low.join(high, ["band", "high"]).where(differ & (F.col("more") | F.col("more2"))).select("band", "low", "high"), f"{work}/open"
     )
     if open_.isEmpty():
-        return found
+        return found, links
     sides = [placed.select("band", "node", F.col("own").alias(side)).join(open_, ["band", side]) for side in ("low", "high")]
     pairs = sides[0].unionByName(sides[1])
     links = links.unionByName(_compare(pairs, regions, similarity, f"{work}/links-of-blocks"))
-    return _components(links, f"{work}/components-of-blocks")
+    return _components(links, f"{work}/components-of-blocks"), links
 
 
 def near_duplicates(
@@ -326,10 +331,10 @@ def near_duplicates(
         signed.groupBy("text_key").agg(F.min("row").alias("node"), F.min("id").alias("id"), F.first("bands").alias("bands")),
         f"{work}/texts",
     )
-    buckets = texts.select("node", F.explode("bands").alias("band"))
+    buckets = texts.select("node", F.posexplode("bands").alias("place", "band"))
     crowded = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
     crowded = materialize(crowded.select("band", F.ceil(F.col("size") / BLOCK).alias("blocks")), f"{work}/crowded")
-    members = materialize(_in_blocks(buckets.join(crowded, "band")), f"{work}/members")
+    members = materialize(buckets.join(crowded, "band"), f"{work}/members")
 
     # The shingles of texts that share a bucket, read again from the documents.
     shared = texts.join(members.select("node").distinct(), "node", "left_semi")
@@ -342,7 +347,13 @@ def near_duplicates(
     )
     regions = materialize(regions, f"{work}/regions")
 
-    found = _link_buckets(members, regions, similarity, work)
+    # Most copies are found in the first bands; buckets that they leave with one class need no comparison.
+    early = members.where(F.col("place") < EARLY_BANDS)
+    found, links = _link_buckets(_in_blocks(early), regions, similarity, f"{work}/early")
+    classed = members.where(F.col("place") >= EARLY_BANDS).join(found, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    differ = classed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where(F.col("least") < F.col("most"))
+    late = classed.join(materialize(differ.select("band"), f"{work}/differing"), "band", "left_semi")
+    found, _ = _link_buckets(_in_blocks(late), regions, similarity, f"{work}/late", links)
     classes = materialize(
         texts.select("text_key", "node")
         .join(found, "node", "left")
