@@ -199,11 +199,11 @@ def _link(similarity: float):
             starts = np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(rows)]))
             if batch is not None:
                 starts = starts[:-1]  # the last group may go on in the next batch
-            nodes, regions, found = rows["node"].to_numpy(), rows["regions"].to_list(), []
+            classes, regions, found = rows["class"].to_numpy(), rows["regions"].to_list(), []
             for a, b in itertools.pairwise(starts.tolist()):
-                first = nodes[a:b][similar_texts(regions[a:b], similarity)]
-                linked = first != nodes[a:b]
-                found.append(np.stack([first[linked], nodes[a:b][linked]], axis=1))
+                first = classes[a:b][similar_texts(regions[a:b], similarity)]
+                linked = first != classes[a:b]
+                found.append(np.stack([first[linked], classes[a:b][linked]], axis=1))
             waiting = rows.iloc[starts[-1] :]
             if found:
                 yield pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
@@ -211,11 +211,26 @@ def _link(similarity: float):
     return link
 
 
-def _components(links: DataFrame, work: str) -> DataFrame:
-    """(node, component) of every node that has a link."""
+def _merge_classes(found: DataFrame | None, links: DataFrame, work: str) -> DataFrame:
+    """(node, class) of every node in ``found`` or ``links``, after ``links`` (a, b) joined classes.
+
+    A class has the number of one of its nodes, and a node in no class its own.
+    """
     edges = links.select(F.lit("").alias("snapshot"), F.col("a").alias("src"), F.col("b").alias("dst"))
-    return materialize(
-        weak_components(edges, work_dir=f"{work}-rounds").select(F.col("id").alias("node"), "component"), work
+    merged = weak_components(edges, work_dir=f"{work}-rounds").select(F.col("id").alias("node"), F.col("component").alias("class"))
+    if found is not None:
+        merged = materialize(merged, f"{work}-merged")
+        into = merged.select(F.col("node").alias("class"), F.col("class").alias("into"))
+        moved = found.join(into, "class", "left").select("node", F.coalesce("into", "class").alias("class"))
+        merged = moved.unionByName(merged.join(found, "node", "left_anti"))
+    return materialize(merged, work)
+
+
+def _with_class(members: DataFrame, found: DataFrame | None) -> DataFrame:
+    if found is None:
+        return members.withColumn("class", F.col("node"))
+    return members.join(found.withColumnRenamed("class", "known"), "node", "left").select(
+        *members.columns, F.coalesce("known", "node").alias("class")
     )
 
 
@@ -237,50 +252,44 @@ def _sift(rows: DataFrame, wanted: DataFrame, path: str) -> DataFrame:
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """(band, node, blocks, own): the block of each member among the ``blocks`` of its bucket."""
-    return members.select("band", "node", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("own"))
+    """``members`` (band, node, blocks) with ``own``, the block of each among the ``blocks`` of its bucket."""
+    return members.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
 
 
 def _compare(pairs: DataFrame, regions: DataFrame, similarity: float, path: str) -> DataFrame:
-    """Links (a, b) between the nodes that share a pair of blocks: band, low, high, node."""
+    """Links (a, b) between the classes of texts that share a pair of blocks: band, low, high, node, class."""
+    pieces = pairs.join(regions, "node").repartition("band", "low", "high")
     # In order of node, so that a group that shares several buckets gives the same links in each.
-    pieces = pairs.join(regions, "node").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "node")
+    pieces = pieces.sortWithinPartitions("band", "low", "high", "node")
     return materialize(pieces.mapInPandas(_link(similarity), "a long, b long").distinct(), path)
 
 
 def _link_buckets(
-    members: DataFrame, regions: DataFrame, similarity: float, work: str, known: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """(node, component) of all members that similar texts of their buckets connect, and the links (a, b).
+    members: DataFrame, regions: DataFrame, similarity: float, work: str, found: DataFrame | None = None
+) -> DataFrame:
+    """``found`` classes (node, class), joined where texts of a bucket are similar.
 
     Every pair of texts that share a bucket is compared, unless both turned out to
-    be of one class before.  ``known`` links count as well.
+    be of one class before.
     """
-    within = members.select("band", "node", F.col("own").alias("low"), F.col("own").alias("high"))
-    links = _compare(within, regions, similarity, f"{work}/links")
-    links = links if known is None else links.unionByName(known)
-    found = _components(links, f"{work}/components")
+    within = _with_class(members, found).select("band", "node", "class", F.col("own").alias("low"), F.col("own").alias("high"))
+    found = _merge_classes(found, _compare(within, regions, similarity, f"{work}/links"), f"{work}/classes")
     large = members.where(F.col("blocks") > 1)
     if large.isEmpty():
-        return found, links
-
-    def classed(path: str) -> DataFrame:
-        joined = large.join(found, "node", "left")
-        return materialize(joined.select(*large.columns, F.coalesce("component", "node").alias("class")), path)
+        return found
 
     # One text for each class in a block; these meet in blocks of their own.
-    firsts = classed(f"{work}/large").groupBy("band", "own", "class").agg(F.min("node").alias("node"))
-    firsts = materialize(firsts.select("band", "node"), f"{work}/firsts")
+    firsts = _with_class(large, found).groupBy("band", "own", "class").agg(F.min("node").alias("node"))
+    firsts = materialize(firsts.select("band", "node", "class"), f"{work}/firsts")
     sizes = firsts.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = _in_blocks(firsts.join(sizes, "band")).select("band", "node", "own", other.alias("other")).select(
-        "band", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    pairs = _in_blocks(firsts.join(sizes, "band")).select("band", "node", "class", "own", other.alias("other")).select(
+        "band", "node", "class", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
-    links = links.unionByName(_compare(pairs, regions, similarity, f"{work}/links-of-firsts"))
-    found = _components(links, f"{work}/components-of-firsts")
+    found = _merge_classes(found, _compare(pairs, regions, similarity, f"{work}/links-of-firsts"), f"{work}/classes-of-firsts")
 
     # Blocks whose classes still differ; blocks without a second text of any class have been compared.
-    placed = classed(f"{work}/large-again")
+    placed = materialize(_with_class(large, found), f"{work}/large")
     blocks = placed.groupBy("band", "own", "blocks").agg(
         F.min("class").alias("least"), F.max("class").alias("most"), (F.count(F.lit(1)) > F.count_distinct("class")).alias("more")
     )
@@ -293,11 +302,10 @@ def _link_buckets(
         low.join(high, ["band", "high"]).where(differ & (F.col("more") | F.col("more2"))).select("band", "low", "high"), f"{work}/open"
     )
     if open_.isEmpty():
-        return found, links
-    sides = [placed.select("band", "node", F.col("own").alias(side)).join(open_, ["band", side]) for side in ("low", "high")]
-    pairs = sides[0].unionByName(sides[1])
-    links = links.unionByName(_compare(pairs, regions, similarity, f"{work}/links-of-blocks"))
-    return _components(links, f"{work}/components-of-blocks"), links
+        return found
+    sides = [placed.select("band", "node", "class", F.col("own").alias(side)).join(open_, ["band", side]) for side in ("low", "high")]
+    links = _compare(sides[0].unionByName(sides[1]), regions, similarity, f"{work}/links-of-blocks")
+    return _merge_classes(found, links, f"{work}/classes-of-blocks")
 
 
 def near_duplicates(
@@ -349,15 +357,15 @@ def near_duplicates(
 
     # Most copies are found in the first bands; buckets that they leave with one class need no comparison.
     early = members.where(F.col("place") < EARLY_BANDS)
-    found, links = _link_buckets(_in_blocks(early), regions, similarity, f"{work}/early")
-    classed = members.where(F.col("place") >= EARLY_BANDS).join(found, "node", "left").withColumn("class", F.coalesce("component", "node"))
-    differ = classed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where(F.col("least") < F.col("most"))
-    late = classed.join(materialize(differ.select("band"), f"{work}/differing"), "band", "left_semi")
-    found, _ = _link_buckets(_in_blocks(late), regions, similarity, f"{work}/late", links)
+    found = _link_buckets(_in_blocks(early.drop("place")), regions, similarity, f"{work}/early")
+    late = _with_class(members.where(F.col("place") >= EARLY_BANDS).drop("place"), found)
+    differ = late.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where(F.col("least") < F.col("most"))
+    late = late.drop("class").join(materialize(differ.select("band"), f"{work}/differing"), "band", "left_semi")
+    found = _link_buckets(_in_blocks(late), regions, similarity, f"{work}/late", found)
     classes = materialize(
         texts.select("text_key", "node")
         .join(found, "node", "left")
-        .select("text_key", F.coalesce("component", "node").alias("component")),
+        .select("text_key", F.coalesce("class", "node").alias("component")),
         f"{work}/classes",
     )
     labelled = materialize(
