@@ -22,6 +22,7 @@ from snapgraph.operators import (
     services,
     summary,
     temporal,
+    tracing,
     triangles,
     volume,
 )
@@ -348,6 +349,12 @@ def live_snapshot_metrics(spark: SparkSession, tables_dir: str, resolution: str
     return job.snapshot_metrics()
 
 
+def coin_trace(spark: SparkSession, tables_dir: str, category: str = "mixer") -> DataFrame:
+    """Entities that coins from services of ``category`` can have reached, when and over how many transfers."""
+    moved = transfers_ops.dedup_transfers(_transfers(spark, tables_dir), ["src_id", "dst_id", "ts"])
+    return tracing.trace_forward(moved, _resolved_tags(spark, tables_dir).where(F.col("category") == category))
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfers_ops.late_arrival_report(_transfers(spark, tables_dir))
 
