@@ -13,6 +13,7 @@ from snapgraph.operators import transfers as transfers_ops
 from snapgraph.operators import (
     addresses,
     clustering,
+    communities,
     components,
     degrees,
     distributions,
@@ -435,6 +436,11 @@ def k_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components.core_numbers(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
 
 
+def snapshot_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of entities that trade mostly among themselves, in every snapshot."""
+    return communities.communities(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
+
+
 def event_detection_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on days before 2021, store the model and its ROC AUC on 2021, return 2021's scores."""
     from snapgraph.operators.events import event_detection
