@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.functions.timecols import HOURS_PER_YEAR, utc_day, utc_hour_start, utc_year
@@ -124,3 +124,51 @@ def metric_price_correlation(hourly_metrics: DataFrame, returns: DataFrame) -> D
     return metrics.join(agg, "metric", "left").select(
         "metric", F.coalesce(F.col("hours"), F.lit(0)).cast("long").alias("hours"), pearson.alias("pearson")
     )
+
+
+def compare_price_models(hourly: DataFrame, spike: float = 1.0, min_hours: int = 10) -> DataFrame:
+    """Yearly maximum-likelihood fits of two models of the hourly log return, with their AIC.
+
+    ``black_scholes`` is drift plus noise; ``langevin`` adds a share (``memory``)
+    of the return an hour before.  Both use the same hours: those whose own
+    return and the one before exist and lie within ``-spike..spike``.  Means,
+    variances and the covariance are sums merged over partitions, and both
+    fits follow from them.  Years with fewer than ``min_hours`` such hours or
+    without variation are absent.
+    """
+    returns = hourly_returns(hourly.where(F.col("price_usd") > 0)).where(F.abs("r") <= F.lit(spike))
+    before = returns.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), F.col("r").alias("prev"))
+    sums = (
+        returns.join(before, "hour")
+        .groupBy(utc_year("hour").cast("int").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("hours"),
+            F.avg("r").alias("mean"),
+            F.avg("prev").alias("mean_prev"),
+            F.var_pop("r").alias("var"),
+            F.var_pop("prev").alias("var_prev"),
+            F.covar_pop("r", "prev").alias("cov"),
+        )
+        .where((F.col("hours") >= min_hours) & (F.col("var") > 0) & (F.col("var_prev") > 0))
+    )
+    memory = F.col("cov") / F.col("var_prev")
+    models = F.array(
+        F.struct(
+            F.lit("black_scholes").alias("model"), F.col("mean").alias("drift"), F.lit(0.0).alias("memory"),
+            F.col("var").alias("noise2"), F.lit(2).alias("k"),
+        ),
+        F.struct(
+            F.lit("langevin").alias("model"), (F.col("mean") - memory * F.col("mean_prev")).alias("drift"),
+            memory.alias("memory"), F.greatest(F.lit(0.0), F.col("var") - memory * F.col("cov")).alias("noise2"),
+            F.lit(3).alias("k"),
+        ),
+    )
+    # A perfect fit has no noise and an unbounded likelihood.
+    log_noise2 = F.when(F.col("noise2") > 0, F.log("noise2")).otherwise(F.lit(float("-inf")))
+    aic = F.lit(2.0) * F.col("k") + F.col("hours") * (F.lit(math.log(2 * math.pi) + 1) + log_noise2)
+    fitted = sums.select("year", "hours", F.inline(models)).withColumn("aic", aic)
+    best = F.min(F.struct("aic", "model")).over(Window.partitionBy("year"))
+    return fitted.select(
+        "year", "model", "hours", "drift", "memory", F.sqrt("noise2").alias("noise"), "aic",
+        (best["model"] == F.col("model")).alias("preferred"),
+    )

@@ -6,9 +6,12 @@ tables as ``<name>.parquet``, and returns a DataFrame without running it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapgraph.functions.timecols import utc_day
 from snapgraph.operators import transfers as transfers_ops
 from snapgraph.operators import (
     addresses,
@@ -17,11 +20,13 @@ from snapgraph.operators import (
     components,
     degrees,
     distributions,
+    event_signals,
     graph,
     prices,
     quality,
     services,
     summary,
+    tails,
     temporal,
     tracing,
     triangles,
@@ -99,6 +104,11 @@ def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degrees.degree_distribution(degrees.degrees(_edges(spark, tables_dir)))
 
 
+def degree_tail_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the power-law tail of each snapshot's degrees begins, its exponent and its fit."""
+    return tails.degree_tail_fit(degree_distribution(spark, tables_dir))
+
+
 def weighted_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degrees.weighted_degrees(_edges(spark, tables_dir))
 
@@ -388,6 +398,11 @@ def price_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.gbm_fit(prices.hourly_returns(_hourly_price(spark, tables_dir)))
 
 
+def price_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, whether hourly returns look like a random walk or depend on the hour before."""
+    return prices.compare_price_models(_hourly_price(spark, tables_dir))
+
+
 def usd_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.usd_value_check(
         transfers_ops.dedup_transfers(_transfers(spark, tables_dir), transfers_ops.AMOUNT_COLUMNS), _hourly_price(spark, tables_dir)
@@ -405,6 +420,20 @@ def event_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def event_signal_strength(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = dt.date(2011, 1, 1),
+    last: dt.date = dt.date(2021, 12, 31),
+) -> DataFrame:
+    """How well each metric of the daily transfer graph tells event days of each kind from other days."""
+    moved = transfers_ops.dedup_transfers(_transfers(spark, tables_dir), ["src_id", "dst_id", "ts"])
+    edges = graph.as_edges(moved.withColumn("day", utc_day("ts").cast("string")), "src_id", "dst_id", "day")
+    daily = _snapshot_metrics(edges).withColumn("day", F.to_date("snapshot"))
+    signals = event_signals.daily_signals(daily)
+    return event_signals.signal_strength(signals, read_table(spark, tables_dir, "market_events"), first, last)
+
+
 def address_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the address map and the quarantine of rows that are no address; return the quarantine."""
     work = new_work_dir(spark, "addresses")

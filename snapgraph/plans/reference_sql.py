@@ -546,3 +546,66 @@ edges AS (
 ), {_SCALAR}
 SELECT snapshot, vertices, edges, global_cc, average_cc, density FROM scalar
 """
+
+DEGREE_TAIL_FIT_SQL = f"""
+WITH {_EDGES}, {_DEGREES},
+hist AS (SELECT snapshot, degree AS d, count(*) AS c, max(max(degree)) OVER (PARTITION BY snapshot) AS top
+         FROM deg GROUP BY snapshot, degree),
+cand AS (SELECT a.snapshot, a.d AS xmin, sum(b.c) AS n, 1 + sum(b.c) / sum(b.c * ln(b.d / (a.d - 0.5))) AS alpha
+         FROM hist a JOIN hist b ON a.snapshot = b.snapshot AND b.d >= a.d
+         WHERE a.d < a.top GROUP BY a.snapshot, a.d HAVING sum(b.c) >= 50),
+dist AS (SELECT c.snapshot, c.xmin, c.n, c.alpha,
+                abs(sum(h.c) OVER (PARTITION BY c.snapshot, c.xmin ORDER BY h.d) / c.n
+                    - (1 - pow((h.d + 0.5) / (c.xmin - 0.5), 1 - c.alpha))) AS gap
+         FROM cand c JOIN hist h ON h.snapshot = c.snapshot AND h.d >= c.xmin),
+fit AS (SELECT snapshot, xmin, n, alpha, max(gap) AS ks FROM dist GROUP BY ALL)
+SELECT snapshot, xmin, CAST(n AS BIGINT) AS tail_vertices, alpha, ks FROM fit
+QUALIFY row_number() OVER (PARTITION BY snapshot ORDER BY round(ks, 9), xmin) = 1
+"""
+
+PRICE_MODEL_COMPARISON_SQL = f"""
+WITH hp AS (SELECT * FROM ({COIN_PRICE_HOURLY_SQL}) WHERE price_usd > 0),
+ret AS (SELECT a.hour, ln(a.price_usd / b.price_usd) AS r FROM hp a JOIN hp b ON b.hour = a.hour - INTERVAL 1 HOUR),
+ok AS (SELECT * FROM ret WHERE abs(r) <= 1),
+s AS (SELECT CAST(year(y.hour) AS INTEGER) AS year, count(*) AS n, avg(y.r) AS mean, var_pop(y.r) AS v,
+             regr_slope(y.r, x.r) AS slope, regr_intercept(y.r, x.r) AS cut, regr_r2(y.r, x.r) AS r2
+      FROM ok y JOIN ok x ON x.hour = y.hour - INTERVAL 1 HOUR
+      GROUP BY 1 HAVING count(*) >= 10 AND var_pop(y.r) > 0 AND var_pop(x.r) > 0),
+m AS (SELECT year, 'black_scholes' AS model, n, mean AS drift, 0.0::DOUBLE AS memory, v AS noise2, 2 AS k FROM s
+      UNION ALL SELECT year, 'langevin', n, cut, slope, v * (1 - r2), 3 FROM s),
+f AS (SELECT *, 2 * k + n * (ln(2 * pi() * noise2) + 1) AS aic FROM m)
+SELECT year, model, CAST(n AS BIGINT) AS hours, drift, memory, sqrt(noise2) AS noise, aic,
+       row_number() OVER (PARTITION BY year ORDER BY aic, model) = 1 AS preferred
+FROM f
+"""
+
+# Compares every event day with every other day, pair by pair.
+EVENT_SIGNAL_STRENGTH_SQL = f"""
+WITH {_DEDUP},
+edges AS (
+  SELECT strftime(ts, '%Y-%m-%d') AS snapshot, src_id AS src, dst_id AS dst
+  FROM dedup WHERE src_id IS NOT NULL AND dst_id IS NOT NULL
+), {_SCALAR},
+long AS (
+  SELECT CAST(snapshot AS DATE) AS day, unnest(['vertices', 'edges', 'global_cc', 'average_cc', 'density']) AS metric,
+         unnest([CAST(vertices AS DOUBLE), CAST(edges AS DOUBLE), global_cc, average_cc, density]) AS value
+  FROM scalar
+),
+sig AS (
+  SELECT x.day, x.metric, round(any_value(x.value) - avg(y.value), 9) AS signal
+  FROM long x JOIN long y ON x.metric = y.metric AND y.day BETWEEN x.day - 28 AND x.day - 1
+  WHERE x.day BETWEEN DATE '2011-01-01' AND DATE '2021-12-31'
+  GROUP BY x.day, x.metric HAVING any_value(x.value) IS NOT NULL AND avg(y.value) IS NOT NULL
+),
+ev AS (SELECT regexp_replace(lower(trim(kind)), '\\s+', '_', 'g') AS kind, event_date AS a, coalesce(end_date, event_date) AS b
+       FROM market_events),
+hit AS (SELECT DISTINCT ev.kind, s.metric, s.day, s.signal FROM sig s JOIN ev ON s.day BETWEEN ev.a AND ev.b),
+calm AS (SELECT * FROM sig s WHERE NOT EXISTS (SELECT 1 FROM ev WHERE s.day BETWEEN ev.a AND ev.b)),
+pairs AS (SELECT h.kind, h.metric, avg(CASE WHEN h.signal > c.signal THEN 1.0 WHEN h.signal = c.signal THEN 0.5 ELSE 0.0 END) AS auc
+          FROM hit h JOIN calm c ON h.metric = c.metric GROUP BY ALL),
+grid AS (SELECT DISTINCT kind, unnest(['vertices', 'edges', 'global_cc', 'average_cc', 'density']) AS metric FROM ev)
+SELECT kind, metric,
+       (SELECT count(*) FROM hit h WHERE h.kind = g.kind AND h.metric = g.metric) AS event_days,
+       (SELECT count(*) FROM calm c WHERE c.metric = g.metric) AS other_days, auc
+FROM grid g LEFT JOIN pairs USING (kind, metric)
+"""
