@@ -13,6 +13,26 @@ from pyspark.sql import functions as F
 K = ["snapshot", "id"]
 
 
+def name_ends(df: DataFrame, src_col: str, dst_col: str, **others: str) -> DataFrame:
+    """``df`` with its endpoint columns named ``src`` and ``dst``, without rows that lack an end.
+
+    ``others`` gives further new names, as ``new=old``.  All remaining columns
+    stay; one that already has a name given here gets a trailing underscore.
+    """
+    new_names = {src_col.lower(): "src", dst_col.lower(): "dst"} | {old.lower(): new for new, old in others.items()}
+    taken = {c.lower() for c in df.columns}
+
+    def renamed(c: str) -> str:
+        if c.lower() in new_names:
+            return new_names[c.lower()]
+        if c.lower() in new_names.values():
+            while c.lower() in taken:
+                c += "_"
+        return c
+
+    return df.toDF(*[renamed(c) for c in df.columns]).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+
+
 def as_edges(
     df: DataFrame, src_col: str, dst_col: str, snapshot: str | None = None
 ) -> DataFrame:
@@ -20,14 +40,14 @@ def as_edges(
 
     ``snapshot`` names the column holding the snapshot key; without it the
     whole table is one graph with snapshot ``"all"``.  Rows with a null
-    endpoint cannot be edges and are dropped.
+    endpoint cannot be edges and are dropped.  Other columns named ``src``,
+    ``dst`` or ``snapshot`` get a trailing underscore.
     """
-    out = df.withColumnsRenamed({src_col: "src", dst_col: "dst"})
     if snapshot is None:
-        out = out.withColumn("snapshot", F.lit("all"))
-    elif snapshot != "snapshot":
-        out = out.withColumnRenamed(snapshot, "snapshot")
-    return out.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        # The constant takes the name first, so that a column of that name moves aside.
+        key = "_whole_table"
+        return name_ends(df.withColumn(key, F.lit("all")), src_col, dst_col, snapshot=key)
+    return name_ends(df, src_col, dst_col, snapshot=snapshot)
 
 
 def vertices(edges: DataFrame, name: str = "id") -> DataFrame:

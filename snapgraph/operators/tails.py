@@ -13,6 +13,8 @@ histogram are split over several tasks, each with its own copy.
 
 from __future__ import annotations
 
+from typing import Any
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -23,7 +25,7 @@ _FIT = "snapshot string, xmin long, tail_vertices long, alpha double, ks double"
 
 
 def _fits(min_tail: int):
-    def fit(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple[Any, ...], rows: pd.DataFrame) -> pd.DataFrame:
         snapshot, part = key
         rows = rows.sort_values("degree")
         degree = rows["degree"].to_numpy(np.float64)

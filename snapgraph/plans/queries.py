@@ -7,6 +7,7 @@ tables as ``<name>.parquet``, and returns a DataFrame without running it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from snapgraph.operators import (
     triangles,
     volume,
 )
-from snapgraph.plans import pipeline
+from snapgraph.plans import graphs, pipeline
 from snapgraph.operators.pagerank import pagerank as _pagerank
 from snapgraph.plans.metrics import vertex_metrics
 from snapgraph.sources.catalog import snapshot_catalog as _catalog
@@ -80,8 +81,8 @@ def local_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Degrees, triangles and clustering of every entity, with the whole transfer history as one graph."""
-    moved = transfers_ops.dedup_transfers(read_table(spark, tables_dir, "transfers"), ["src_id", "dst_id"])
-    return vertex_metrics(graph.as_edges(moved, "src_id", "dst_id")).drop("snapshot")
+    moved = transfers_ops.dedup_transfers(read_table(spark, tables_dir, "transfers"))
+    return graphs.graph_from_table(moved, "src_id", "dst_id", new_work_dir(spark, "table-graph"))
 
 
 def graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,6 +159,14 @@ def vertex_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vertex_feature_table(_edges(spark, tables_dir))
 
 
+def graph_learning_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all snapshot graphs with numbered nodes, features and event labels; return the edges."""
+    edges = _edges(spark, tables_dir)
+    return graphs.write_learning_dataset(
+        edges, vertex_feature_table(edges), read_table(spark, tables_dir, "market_events"), new_work_dir(spark, "graph-dataset")
+    )
+
+
 def centrality_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distributions.centrality_correlation(vertex_feature_table(_edges(spark, tables_dir)))
 
@@ -183,16 +192,16 @@ def compute_snapshot_metrics(spark: SparkSession, tables_dir: str, resolution: s
     )
 
 
-def distribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compute and store the metrics of both resolutions, then report from the store only."""
+def distribution_report(spark: SparkSession, tables_dir: str, resolution: str | None = None) -> DataFrame:
+    """Compute and store the metrics of ``resolution`` (both if none is given), then report from the store only."""
     root = _store_root(spark)
     raw = raw_edge_table(spark, tables_dir)
     files = read_table(spark, tables_dir, "snapshot_files")
     reports = []
-    for res in ("year", "hour"):
+    for res in [resolution] if resolution else ["year", "hour"]:
         pipeline.compute_snapshot_metrics(spark, raw, files, root, res)
         reports.append(pipeline.distribution_report(spark, root, res))
-    return reports[0].unionByName(reports[1])
+    return reduce(DataFrame.unionByName, reports)
 
 
 def compute_and_report(spark: SparkSession, tables_dir: str, resolution: str = "year") -> DataFrame:

@@ -609,3 +609,20 @@ SELECT kind, metric,
        (SELECT count(*) FROM calm c WHERE c.metric = g.metric) AS other_days, auc
 FROM grid g LEFT JOIN pairs USING (kind, metric)
 """
+
+GRAPH_LEARNING_DATASET_SQL = f"""
+WITH {_EDGES},
+ends AS (SELECT snapshot, src AS id FROM edges UNION SELECT snapshot, dst FROM edges),
+num AS (SELECT snapshot, id, row_number() OVER (PARTITION BY snapshot ORDER BY id) - 1 AS node FROM ends)
+SELECT e.snapshot, a.node AS src_node, b.node AS dst_node, count(*) AS edges,
+       CAST(coalesce(sum(value_satoshi), 0) AS BIGINT) AS satoshi_total
+FROM edges e JOIN num a ON a.snapshot = e.snapshot AND a.id = e.src JOIN num b ON b.snapshot = e.snapshot AND b.id = e.dst
+GROUP BY ALL
+"""
+
+GRAPH_FROM_TABLE_SQL = f"""
+WITH {_DEDUP},
+edges AS (SELECT 'all' AS snapshot, src_id AS src, dst_id AS dst FROM dedup WHERE src_id IS NOT NULL AND dst_id IS NOT NULL),
+{_DEGREES}, {_TRIANGLES}
+SELECT id, in_degree, out_degree, degree, triangles_count, triangles_max_count, lcc FROM vm
+"""
