@@ -1,4 +1,4 @@
-"""How well graph metrics tell the days of market events from ordinary days."""
+"""Market events against graph metrics and the coin price: do their days stand out from ordinary ones?"""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapgraph.functions.timecols import utc_day
 from snapgraph.operators.services import normalise_category
 
 GRAPH_METRICS = ["vertices", "edges", "global_cc", "average_cc", "density"]
@@ -63,3 +64,30 @@ def signal_strength(signals: DataFrame, events: DataFrame, first: dt.date, last:
         other_days.cast("long").alias("other_days"),
         F.try_divide(F.col("wins"), F.nullif(event_days * other_days, F.lit(0)).cast("double")).alias("auc"),
     )
+
+
+def price_response(hourly: DataFrame, events: DataFrame) -> DataFrame:
+    """``(event_id, kind, move, ordinary_days, unusual)``: how far the price moved in the week after an event.
+
+    A day's ``move`` is the log of the price a week later over the price the
+    day before, each the median of its day.  ``unusual`` is the share of the
+    days from 365 to 9 days before the event whose move was at least as large,
+    up or down.  Every event meets at most 357 days, by an equality join.
+    """
+    daily = hourly.where(F.col("price_usd") > 0).groupBy(utc_day("hour").alias("day")).agg(F.median("price_usd").alias("price"))
+    later = daily.select(F.date_sub("day", 7).alias("day"), F.col("price").alias("later"))
+    before = daily.select(F.date_add("day", 1).alias("day"), F.col("price").alias("before"))
+    moves = later.join(before, "day").select("day", F.round(F.log(F.col("later") / F.col("before")), 9).alias("move"))
+    once = events.select("event_id", normalise_category("kind").alias("kind"), F.col("event_date").alias("day")).distinct()
+    moved = once.join(moves, "day", "left").withColumnRenamed("day", "event_date")
+    ordinary = moves.select("day", F.abs("move").alias("size"))
+    days = F.sequence(F.date_sub("event_date", 365), F.date_sub("event_date", 9))
+    return (
+        moved.withColumn("day", F.explode(days))
+        .join(ordinary, "day", "left")
+        .groupBy("event_id", "kind", "move")
+        .agg(
+            F.count("size").alias("ordinary_days"),
+            F.avg((F.col("size") >= F.abs("move")).cast("double")).alias("unusual"),
+        )
+    )

@@ -88,6 +88,23 @@ def upsert_tags(tags: DataFrame, root: str) -> DataFrame:
     return materialize(merged, f"{root}/current/version={version + 1}")
 
 
+def add_to_tag_history(tags: DataFrame, root: str) -> DataFrame:
+    """Merge delivered tag rows into the history of distinct tags under ``root``; return the history.
+
+    A tag is all six columns, text as stored and nulls equal to nulls.  A new
+    one adds a row, a repeated one raises its ``deliveries``.  Each delivery
+    writes ``version=<n>`` from the complete version before it, so one that
+    stopped half-way can be delivered again.
+    """
+    spark, version = tags.sparkSession, 0
+    rows = tags.select(*RAW_TAG_COLUMNS, F.lit(1).cast("long").alias("deliveries"))
+    if path_exists(spark, root):
+        version = spark.read.parquet(root).agg(F.max("version")).first()[0]
+        rows = rows.unionByName(spark.read.parquet(f"{root}/version={version}"))
+    merged = rows.groupBy(*RAW_TAG_COLUMNS).agg(F.sum("deliveries").alias("deliveries"))
+    return materialize(merged, f"{root}/version={version + 1}")
+
+
 def top_k(table: DataFrame, order: list[Column], k: int = 10) -> DataFrame:
     """The first ``k`` rows of each snapshot in ``order``, numbered 1..k as ``rank``.
 

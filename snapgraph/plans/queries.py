@@ -268,6 +268,13 @@ def service_tag_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return services.upsert_tags(read_table(spark, tables_dir, "service_tags"), new_work_dir(spark, "service-tags"))
 
 
+def service_tag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all tag rows into a fresh history of distinct tags and how often each was delivered."""
+    return services.add_to_tag_history(
+        read_table(spark, tables_dir, "service_tags"), f"{new_work_dir(spark, 'tag-history')}/history"
+    )
+
+
 def top_degree_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     deg = degrees.degrees(_edges(spark, tables_dir))
     ranked = services.top_k(deg, [F.col("degree").desc(), F.col("id").asc()])
@@ -443,6 +450,11 @@ def event_signal_strength(
     return event_signals.signal_strength(signals, read_table(spark, tables_dir, "market_events"), first, last)
 
 
+def event_price_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the coin price moved unusually far in the week after each market event."""
+    return event_signals.price_response(_hourly_price(spark, tables_dir), read_table(spark, tables_dir, "market_events"))
+
+
 def address_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the address map and the quarantine of rows that are no address; return the quarantine."""
     work = new_work_dir(spark, "addresses")

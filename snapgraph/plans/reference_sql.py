@@ -626,3 +626,19 @@ edges AS (SELECT 'all' AS snapshot, src_id AS src, dst_id AS dst FROM dedup WHER
 {_DEGREES}, {_TRIANGLES}
 SELECT id, in_degree, out_degree, degree, triangles_count, triangles_max_count, lcc FROM vm
 """
+
+EVENT_PRICE_RESPONSE_SQL = f"""
+WITH p AS (SELECT CAST(hour AS DATE) AS day, median(price_usd) AS price FROM ({COIN_PRICE_HOURLY_SQL})
+           WHERE price_usd > 0 GROUP BY 1),
+mv AS (SELECT b.day + 1 AS day, round(ln(l.price / b.price), 9) AS move FROM p b JOIN p l ON l.day = b.day + 8),
+ev AS (SELECT DISTINCT event_id, regexp_replace(lower(trim(kind)), '\\s+', '_', 'g') AS kind, event_date FROM market_events),
+em AS (SELECT ev.*, mv.move FROM ev LEFT JOIN mv ON mv.day = ev.event_date)
+SELECT event_id, kind, em.move, count(o.move) AS ordinary_days,
+       avg(CASE WHEN abs(o.move) >= abs(em.move) THEN 1.0 WHEN abs(o.move) < abs(em.move) THEN 0.0 END) AS unusual
+FROM em LEFT JOIN mv o ON o.day BETWEEN em.event_date - 365 AND em.event_date - 9
+GROUP BY event_id, kind, em.move
+"""
+
+SERVICE_TAG_HISTORY_SQL = """
+SELECT entity_id, name, category, tag_source, confidence, tagged_at, count(*) AS deliveries FROM service_tags GROUP BY ALL
+"""

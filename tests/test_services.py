@@ -50,3 +50,14 @@ def test_merge_replaces_only_with_a_winning_tag(spark):
     got = {r["entity_id"]: r for r in merge_tags(current, incoming).collect()}
     assert (got[1]["name"], got[1]["tag_count"]) == ("Kept", 2)
     assert (got[2]["name"], got[2]["category"], got[2]["tag_count"]) == ("New", "pool_service", 2)
+
+
+def test_repeated_deliveries_raise_the_count_of_a_tag(spark, tmp_root):
+    from snapgraph.operators.services import add_to_tag_history
+
+    schema = "entity_id long, name string, category string, tag_source string, confidence double, tagged_at timestamp"
+    at = dt.datetime(2020, 1, 1)
+    known, other = (1, "Shop", "exchange", "feed", None, at), (1, "Shop", "Exchange ", "feed", None, at)
+    add_to_tag_history(spark.createDataFrame([known, known], schema), f"{tmp_root}/history")
+    got = add_to_tag_history(spark.createDataFrame([other, known], schema), f"{tmp_root}/history").collect()
+    assert {(r.category, r.deliveries) for r in got} == {("exchange", 3), ("Exchange ", 1)}
