@@ -16,6 +16,7 @@ from snapgraph.functions.timecols import utc_day
 from snapgraph.operators import transfers as transfers_ops
 from snapgraph.operators import (
     addresses,
+    closeness,
     clustering,
     communities,
     components,
@@ -491,6 +492,11 @@ def snapshot_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return communities.communities(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
 
 
+def harmonic_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How near every entity is to all others of its snapshot, estimated from distance sketches."""
+    return closeness.harmonic_centrality(_edges(spark, tables_dir).select("snapshot", "src", "dst"))
+
+
 def event_detection_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on days before 2021, store the model and its ROC AUC on 2021, return 2021's scores."""
     from snapgraph.operators.events import event_detection
