@@ -6,7 +6,9 @@ share is a copied example, and so is one with a placeholder word; any other
 value behind a keyword or a key prefix is taken as live, whatever its letters,
 since passwords need not look random.  A long word behind a keyword is
 therefore live too unless several owners have it.  Hexadecimal strings must
-mix letters and digits, which tells them from long numbers.  Bare strings,
+mix letters and digits, which tells them from long numbers.  Program code
+such as ``token = tokenizer.encode_plus(text)`` is no credential: a name that is
+called, or names of letters joined by dots, are not live.  Bare strings,
 which nothing marks, must look random, and are reported only when a single
 owner has them.
 
@@ -24,7 +26,7 @@ from snapgraph.sources.storage import materialize, new_work_dir
 #: kind -> (pattern, group with the value, least length of the value), in order of report.
 PATTERNS = {
     "assign": (
-        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)(?=(\()?)""",
         2,
         12,
     ),
@@ -32,7 +34,12 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
     "bare": (r"[A-Za-z0-9_-]{32,}+", 0, 32),
 }
-HEX, BARE = list(PATTERNS).index("hex"), list(PATTERNS).index("bare")
+ASSIGN, HEX, BARE = (list(PATTERNS).index(kind) for kind in ("assign", "hex", "bare"))
+#: Group of the assign pattern that holds the parenthesis after the value, if there is one.
+CALL_GROUP = 3
+#: Program code behind a keyword: a name that is called, or names joined by dots.
+CALLED_NAME = r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)*$"
+DOTTED_NAMES = r"^[A-Za-z_]+(\.[A-Za-z_]+)+$"
 #: A value that at least so many owners have is a copied example.
 COPIED_OWNERS = 3
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your[_-]?|x{4,}|\*{4,}|0{6,}|12345"
@@ -44,9 +51,11 @@ def kind_name(kind: Column) -> Column:
     return F.array(*map(F.lit, PATTERNS))[kind]
 
 
-def _may_be_live(value: Column, kind: int) -> Column:
-    """No placeholder word; hexadecimal and bare strings, which no name marks, must also look like keys."""
+def _may_be_live(value: Column, kind: int, after: Column) -> Column:
+    """No placeholder word and no code; hexadecimal and bare strings, which no name marks, must also look like keys."""
     genuine = ~value.rlike(PLACEHOLDER)
+    if kind == ASSIGN:
+        return genuine & ~value.rlike(DOTTED_NAMES) & ~((after == "(") & value.rlike(CALLED_NAME))
     if kind == HEX:
         return genuine & value.rlike("[0-9]") & value.rlike("[a-f]")
     if kind == BARE:
@@ -61,6 +70,7 @@ def _matches(text: Column, kind: int, pattern: str, group: int) -> Column:
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(CALL_GROUP if kind == ASSIGN else 0)).alias("after"),
     )
     found = F.transform(
         F.filter(parts, lambda m: m["all"].isNotNull()),
@@ -70,7 +80,7 @@ def _matches(text: Column, kind: int, pattern: str, group: int) -> Column:
             F.char_length(m["all"]).alias("size"),
             F.char_length(m["value"]).alias("value_size"),
             F.xxhash64(m["value"]).alias("value"),
-            _may_be_live(m["value"], kind).alias("genuine"),
+            _may_be_live(m["value"], kind, m["after"]).alias("genuine"),
         ),
     )
     return F.when(text.rlike(pattern), found).otherwise(F.array()).cast(empty)
