@@ -9,12 +9,15 @@ in a short one.  Embeddings start at zero, so words never seen in training
 stay neutral.  Scores are calibrated by the language that a text's own common
 words suggest: each language's best threshold is moved to ``THRESHOLD``.
 
-Training runs in numpy on the driver over a bounded sample; scoring runs in
-the tasks and reads every text whole.
+Every labelled text takes part in training.  The texts are dealt into groups of a
+few thousand; the tasks train one copy of the network on each group in numpy, Spark
+averages the copies, and the next round goes on from the average.  The driver holds
+only the network, whose size is fixed.  Scoring reads every text whole.
 """
 
 from __future__ import annotations
 
+import copy
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -26,14 +29,18 @@ from pyspark.sql import functions as F
 
 from snapgraph.llm.rows import free_name
 from snapgraph.llm.words import Memo
+from snapgraph.operators.skew import small_side
+from snapgraph.sources.storage import materialize, new_work_dir, remove_own
 
 BUCKET_BITS, SIZE, FILTERS, WIDTHS = 20, 8, 8, (1, 2, 3)
 BUCKETS = 1 << BUCKET_BITS
 #: How many letters of a word are hashed; the longest stands for the whole word.
 BEGINNINGS = (4, 5, 1 << 20)
 THRESHOLD = 0.7
-#: At most so many texts of either label are used for training.
-SAMPLE_PER_LABEL = 3000
+#: About so many texts train one copy of the network.
+TEXTS_PER_COPY = 6000
+#: How often the copies are averaged, and how often each reads its texts in between.
+ROUNDS, EPOCHS = 2, 3
 SIGNS = "\"'`.,;:!?()[]{}<>|*_-–—…«»“”‘’¡¿"
 #: Common words of each language, without those that it shares with another one here.
 COMMON_WORDS = {
@@ -86,6 +93,9 @@ class TextClassifier:
     output: np.ndarray
     offset: float = 0.0
     cuts: np.ndarray = field(default_factory=lambda: np.zeros(len(LANGUAGES)))
+    #: Summed squared gradients of each bucket, and of all other weights as ``dense`` lists them.
+    seen: np.ndarray = field(default_factory=lambda: np.zeros(BUCKETS, np.float32))
+    seen_dense: np.ndarray | None = None
 
     @classmethod
     def start(cls, seed: int = 7) -> TextClassifier:
@@ -97,6 +107,20 @@ class TextClassifier:
             rng.normal(0, 0.5, len(WIDTHS) * FILTERS).astype(np.float32),
         )
 
+    def dense(self) -> np.ndarray:
+        """All weights but the embeddings in one row."""
+        return np.concatenate([*(f.ravel() for f in self.filters), self.biases, self.output, [self.offset]])
+
+    def set_dense(self, values: np.ndarray) -> None:
+        *filters, self.biases, self.output, offset = self._parts(values.astype(np.float32))
+        self.filters, self.offset = filters, float(offset[0])
+
+    def _parts(self, values: np.ndarray) -> list[np.ndarray]:
+        """``values``, laid out as in ``dense``, cut into arrays of the weights' shapes."""
+        shapes = [*(f.shape for f in self.filters), self.biases.shape, self.output.shape, (1,)]
+        ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
+        return [part.reshape(shape).copy() for part, shape in zip(np.split(values, ends[:-1]), shapes, strict=True)]
+
     def pooled(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Strongest response of each filter over the text, and where it begins."""
         vectors, n = sum(self.embeddings[words[:, i]] for i in range(words.shape[1])), len(words) - max(WIDTHS) + 1
@@ -116,11 +140,13 @@ class TextClassifier:
         x = self.logit(words) - self.cuts[language] + np.log(THRESHOLD / (1 - THRESHOLD))
         return float(1 / (1 + np.exp(-np.clip(x, -30, 30))))
 
-    def train(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6, rate: float = 0.1, seed: int = 7) -> None:
-        """Adagrad on the logistic loss, text by text in a random order per epoch."""
+    def train(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, rate: float = 0.1, seed: int = 7) -> None:
+        """Adagrad on the logistic loss, text by text in a random order per epoch; goes on from earlier training."""
         rng = np.random.default_rng(seed)
-        size, tiny = len(self.biases), 1e-6
-        seen = [np.zeros(BUCKETS, np.float32), [np.zeros_like(f) for f in self.filters], np.zeros(size), np.zeros(size), 0.0]
+        tiny = 1e-6
+        earlier = np.zeros(len(self.dense())) if self.seen_dense is None else self.seen_dense
+        *of_filters, of_biases, of_output, of_offset = self._parts(earlier)
+        seen = [self.seen, of_filters, of_output, of_biases, float(of_offset[0])]
         kind = np.repeat(np.arange(len(WIDTHS)), FILTERS)
         for _ in range(epochs):
             for t in rng.permutation(len(texts)):
@@ -149,67 +175,118 @@ class TextClassifier:
                         np.add.at(seen[0], words, (to_words**2).mean(axis=1))
                         np.add.at(self.embeddings, words, -rate * to_words / np.sqrt(seen[0][words] + tiny)[:, None])
                 self.embeddings[0] = 0
+        self.seen_dense = np.concatenate([*(f.ravel() for f in seen[1]), seen[3], seen[2], [seen[4]]])
 
-    def calibrate(self, texts: list[np.ndarray], languages: np.ndarray, labels: np.ndarray) -> None:
+    def calibrate(self, counts: pd.DataFrame) -> None:
         """Put each language's cut where its labelled texts have the fewest errors.
 
+        ``counts`` has the number of ``toxic`` and ``clean`` texts by ``language`` and ``logit``.
         Languages with fewer than 20 texts of either label take the cut of all.
         """
-        logits = np.array([self.logit(t) for t in texts])
 
-        def best_cut(chosen: np.ndarray) -> float:
-            x, y = logits[chosen], labels[chosen]
-            order = np.argsort(x)
-            x, y = x[order], y[order]
-            errors = np.concatenate(([0], np.cumsum(y))) + np.concatenate((np.cumsum((1 - y)[::-1])[::-1], [0]))
+        def best_cut(chosen: pd.DataFrame) -> float:
+            by_logit = chosen.groupby("logit")[["toxic", "clean"]].sum().sort_index()
+            x, toxic, clean = by_logit.index.to_numpy(), by_logit["toxic"].to_numpy(), by_logit["clean"].to_numpy()
+            errors = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(clean[::-1])[::-1], [0]))
             lowest = np.flatnonzero(errors == errors.min())
             edges = np.concatenate(([x[0] - 1], x, [x[-1] + 1]))
             return float((edges[lowest[0]] + edges[lowest[-1] + 1]) / 2)
 
-        if len(labels) and 0 < labels.sum() < len(labels):
-            self.cuts[:] = best_cut(np.ones(len(labels), bool))
+        if counts["toxic"].sum() and counts["clean"].sum():
+            self.cuts[:] = best_cut(counts)
         for i in range(len(LANGUAGES)):
-            own = languages == i
-            if min(labels[own].sum(), (1 - labels[own]).sum()) >= 20:
+            own = counts[counts["language"] == i]
+            if min(own["toxic"].sum(), own["clean"].sum()) >= 20:
                 self.cuts[i] = best_cut(own)
 
 
+#: A bucket's embedding and squared gradients, or as many of the other weights under a negative key.
+_WEIGHTS = [f"w{i}" for i in range(SIZE + 1)]
+
+
+def _train_round(texts: DataFrame, model: TextClassifier, seed: int) -> None:
+    """Train a copy of ``model`` on each group of ``texts`` and set ``model`` to their average.
+
+    A bucket's embedding is averaged over the copies that met it in their texts.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def train(group: pd.DataFrame) -> pd.DataFrame:
+        own, codes = copy.deepcopy(shared.value), _word_codes()
+        group = group.sort_values("_id")
+        own.train([_read(t, codes)[0] for t in group["_text"]], group["_label"].to_numpy(float), seed=seed)
+        met = np.flatnonzero(own.seen != shared.value.seen)
+        rest = np.concatenate([own.dense(), own.seen_dense])
+        rest = np.pad(rest, (0, -len(rest) % len(_WEIGHTS))).reshape(-1, len(_WEIGHTS))
+        rows = np.concatenate([np.column_stack([own.embeddings[met], own.seen[met]]), rest])
+        found = pd.DataFrame(rows, columns=_WEIGHTS)
+        found.insert(0, "key", np.concatenate([met, -1 - np.arange(len(rest))]))
+        return found
+
+    copies = texts.groupBy("_group").applyInPandas(train, "key long, " + ", ".join(f"{w} double" for w in _WEIGHTS))
+    mean = copies.groupBy("key").agg(*[F.avg(w).alias(w) for w in _WEIGHTS]).toPandas().sort_values("key")
+    keys, values = mean["key"].to_numpy(), mean[_WEIGHTS].to_numpy()
+    met = keys >= 0
+    model.embeddings[keys[met]], model.seen[keys[met]] = values[met, :SIZE], values[met, SIZE]
+    rest, size = values[~met][::-1].ravel(), len(model.dense())
+    model.set_dense(rest[:size])
+    model.seen_dense = rest[size : 2 * size]
+    shared.destroy()
+
+
+def _logit_counts(texts: DataFrame, model: TextClassifier) -> pd.DataFrame:
+    """Toxic and clean texts by language and logit, to a thousandth between -30 and 30."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def logits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = _word_codes()
+        for batch in batches:
+            read = [_read(t, codes) for t in batch["_text"]]
+            found = [round(float(np.clip(shared.value.logit(words), -30, 30)), 3) for words, _ in read]
+            yield pd.DataFrame({"language": [language for _, language in read], "logit": found, "label": batch["_label"].to_numpy()})
+
+    found = texts.select("_text", "_label").mapInPandas(logits, "language long, logit double, label long")
+    return found.groupBy("language", "logit").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).toPandas()
+
+
 def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     id_col: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    per_label: int = SAMPLE_PER_LABEL,
+    texts_per_copy: int = TEXTS_PER_COPY,
 ) -> TextClassifier:
-    """A classifier from at most ``per_label`` labelled texts of either kind.
+    """A classifier from all labelled texts.
 
-    The sample is the same in every run.  Three quarters of it train the
-    network, the rest calibrates the cuts.  An id with several labels counts
+    Three quarters of them train the network, the rest calibrates the cuts;
+    which is which depends on the id alone.  An id with several labels counts
     as toxic if one of them says so; null ids, labels and texts are left out.
     Without both labels present every text scores at its neutral start.
     """
-    known = labels.where(F.col(id_col).isNotNull() & F.col(label).isin(0, 1)).groupBy(id_col).agg(F.max(label).alias("_label"))
-    order = F.xxhash64(F.col(id_col).cast("string"))
-    sample = [known.where(F.col("_label") == k).orderBy(order, id_col).limit(per_label) for k in (0, 1)]
-    chosen = F.broadcast(sample[0].unionByName(sample[1]).select(F.col(id_col).alias("_id"), "_label"))
-    rows = (
+    spark, model = docs.sparkSession, TextClassifier.start()
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label).isin(0, 1)).groupBy(F.col(id_col).alias("_id")).agg(
+        F.max(label).cast("long").alias("_label")
+    )
+    work = new_work_dir(spark, "labelled-texts")
+    texts = materialize(
         docs.select(F.col(id_col).alias("_own_id"), F.col(text).alias("_text"))
-        .join(chosen, F.col("_own_id") == F.col("_id"))
         .where(F.col("_text").isNotNull())
-        .select("_id", "_label", "_text")
-        .dropDuplicates(["_id"])
-        .toPandas()
-        .sort_values("_id")
+        .join(small_side(known, "text-labels"), F.col("_own_id") == F.col("_id"))
+        .select("_id", "_label", "_text", F.xxhash64(F.col("_id").cast("string")).alias("_hash"))
+        .dropDuplicates(["_id"]),
+        work,
     )
-    model, codes = TextClassifier.start(), _word_codes()
-    read = [_read(t, codes) for t in rows["_text"]]
-    texts, languages = [words for words, _ in read], np.array([language for _, language in read], int)
-    truth = rows["_label"].to_numpy(float)
-    if 0 < truth.sum() < len(truth):
-        aside = np.array([zlib.crc32(b"%d" % i) % 4 == 0 for i in range(len(texts))])
-        model.train([t for t, a in zip(texts, aside, strict=True) if not a], truth[~aside])
-        model.calibrate([t for t, a in zip(texts, aside, strict=True) if a], languages[aside], truth[aside])
+    aside = F.pmod("_hash", F.lit(4)) == 0
+    count, toxic = texts.where(~aside).agg(F.count(F.lit(1)), F.coalesce(F.sum("_label"), F.lit(0))).first()
+    if 0 < toxic < count:
+        groups = -(-count // texts_per_copy)
+        dealt = texts.where(~aside).select("_id", "_label", "_text", F.pmod(F.xxhash64("_hash"), F.lit(groups)).alias("_group"))
+        for i in range(ROUNDS):
+            _train_round(dealt, model, seed=7 + i)
+        model.calibrate(_logit_counts(texts.where(aside), model))
+    remove_own(spark, work)
+    model.seen, model.seen_dense = np.zeros(0, np.float32), None
     return model
 
 
