@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import itertools
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.operators.graph import K, directed_pairs, undirected_pairs, vertices
-from snapgraph.sources.storage import materialize, new_work_dir, path_exists, remove_own, write_and_count
+from snapgraph.operators.skew import DEFAULT_HOT_ROWS, hot_sources, salt_links, spread_rows
+from snapgraph.sources.storage import drop_old_shuffles, materialize, new_work_dir, path_exists, remove_own, write_and_count
 
 
 class NoConvergence(RuntimeError):
@@ -112,49 +114,74 @@ def component_summary(components: DataFrame) -> DataFrame:
     )
 
 
-def core_numbers(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
+def _h_index(counts: DataFrame, count: str, name: str) -> DataFrame:
+    """Per vertex the largest h such that h neighbours have an estimate of h or more."""
+    w = Window.partitionBy(*K).orderBy(F.col("e").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumn(name, F.least("e", F.sum(count).over(w)))
+
+
+def core_numbers(edges: DataFrame, work_dir: str | None = None, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """``(snapshot, id, core)`` in the simple undirected graph; 0 without a neighbour.
 
     Each vertex starts at its neighbour count and repeatedly lowers its
     estimate to the h-index of its neighbours' estimates (Montresor, De
     Pellegrini and Miorandi, "Distributed k-Core Decomposition", 2013); the
-    fixed point is the core number.  A round recomputes only the neighbours of
-    vertices whose estimate changed in the round before; any other vertex
-    would get the same h-index again.  The h-index is computed from counts per
-    (vertex, estimate) and a running count over the few distinct estimates of
-    a vertex, so a hub's neighbours are never gathered into one list.
+    fixed point is the core number.
+
+    The h-index needs only how many neighbours have which estimate.  These
+    counts are written once; afterwards a vertex whose estimate fell tells its
+    neighbours the old and the new value, and each round writes just the counts
+    and estimates that changed.  Estimates above a vertex's own neighbour count
+    are counted as that number, so a hub seldom has anything to tell.
     """
     spark = edges.sparkSession
     work = work_dir or new_work_dir(spark, "k-core")
     pairs = undirected_pairs(edges).select("snapshot", F.col("a").alias("u"), F.col("b").alias("v"))
-    adj = _round_table(_both_ways(pairs), work, "adjacency", 0)
-    est = adj.groupBy("snapshot", F.col("x").alias("id")).agg(F.count(F.lit(1)).alias("core"))
-    est = _round_table(est, work, "core", 0)
-    changed = est.select("snapshot", F.col("id").alias("y"))
-    for i in itertools.count(1):
-        # Only a vertex with a neighbour whose estimate changed can change.
-        active = adj.join(changed, ["snapshot", "y"], "left_semi").select("snapshot", "x").distinct()
-        nb = adj.join(active, ["snapshot", "x"], "left_semi").join(
-            est.select("snapshot", F.col("id").alias("y"), F.col("core").alias("e")), ["snapshot", "y"]
-        )
-        per_value = nb.groupBy("snapshot", F.col("x").alias("id"), "e").agg(F.count(F.lit(1)).alias("c"))
-        w = Window.partitionBy(*K).orderBy(F.col("e").desc()).rowsBetween(Window.unboundedPreceding, 0)
-        h = (
-            per_value.withColumn("atleast", F.sum("c").over(w))
-            .groupBy(*K)
-            .agg(F.max(F.least(F.col("e"), F.col("atleast"))).alias("h"))
-        )
-        new = est.join(h, K, "left").select(
-            *K, F.least(F.col("core"), F.coalesce(F.col("h"), F.col("core"))).alias("core"), F.col("core").alias("old")
-        )
-        path = f"{work}/core/round={i}"
-        moved = write_and_count(new, path, F.col("core") != F.col("old"))
-        new = spark.read.parquet(path)
-        est = new.select(*K, "core")
-        remove_own(spark, f"{work}/core/round={i - 1}")
-        if moved == 0:
-            break
-        changed = new.where(F.col("core") != F.col("old")).select("snapshot", F.col("id").alias("y"))
+    links = _round_table(_both_ways(pairs), work, "adjacency", 0)
+    degree = _round_table(links.groupBy("snapshot", F.col("x").alias("id")).agg(F.count(F.lit(1)).alias("core")), work, "degree", 0)
+    # x tells y; y's neighbour count caps what it needs to know.
+    capped = links.join(degree.select("snapshot", F.col("id").alias("y"), F.col("core").alias("cap")), ["snapshot", "y"])
+    hot = hot_sources(links, "x", hot_rows, path=f"{work}/hot")
+    num_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A vertex with one neighbour has core number 1 from the start and needs no news.
+    adj = (
+        salt_links(capped.where(F.col("cap") > 1), hot, "x", "y")
+        .repartition(num_parts, "snapshot", "x", "salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+
+    def told(changed: DataFrame) -> DataFrame:
+        return adj.join(spread_rows(changed.withColumnRenamed("id", "x"), hot, "x"), ["snapshot", "x", "salt"])
+
+    try:
+        first = told(degree).groupBy("snapshot", F.col("y").alias("id"), F.least("core", "cap").alias("e")).agg(F.count(F.lit(1)).alias("c"))
+        counts = _round_table(first, work, "counts", 0)
+        lowered = _h_index(counts, "c", "h").groupBy(*K).agg(F.max("h").alias("core"), F.sum("c").alias("old"))
+        for i in itertools.count(1):
+            if write_and_count(lowered.where(F.col("core") < F.col("old")), f"{work}/core/round={i}") == 0:
+                break
+            news = told(spark.read.parquet(f"{work}/core/round={i}")).select(
+                "snapshot", F.col("y").alias("id"), F.least("old", "cap").alias("before"), F.least("core", "cap").alias("now")
+            )
+            moves = F.array(
+                F.struct(F.col("before").alias("e"), F.lit(-1).cast("long").alias("c")),
+                F.struct(F.col("now").alias("e"), F.lit(1).cast("long").alias("c")),
+            )
+            shifts = news.where(F.col("before") != F.col("now")).select(*K, F.inline(moves)).groupBy(*K, "e").agg(F.sum("c").alias("c"))
+            shifts = _round_table(shifts.where(F.col("c") != 0), work, "counts", i)
+            known = spark.read.parquet(f"{work}/counts").join(shifts.select(*K).distinct(), K, "left_semi")
+            both = known.groupBy(*K, "e").agg(
+                F.sum("c").alias("c"), F.sum(F.when(F.col("round") < i, F.col("c")).otherwise(F.lit(0))).alias("c_before")
+            )
+            lowered = _h_index(_h_index(both, "c", "h"), "c_before", "h_before").groupBy(*K).agg(
+                F.max("h").alias("core"), F.max("h_before").alias("old")
+            )
+            drop_old_shuffles(spark)
+    finally:
+        adj.unpersist()
+    # Estimates only ever fall.
+    lower = spark.read.parquet(f"{work}/core").select(*K, "core")
+    est = degree.unionByName(lower).groupBy(*K).agg(F.min("core").alias("core"))
     return vertices(edges).join(est, K, "left").select(
         *K, F.coalesce(F.col("core"), F.lit(0)).cast("long").alias("core")
     )

@@ -116,3 +116,14 @@ def test_core_numbers(graphs, spark):
     assert got == want
     k4 = {r["id"]: r["core"] for r in C.core_numbers(edges_df(spark, ["k4"])).collect()}
     assert k4 == {1: 3, 2: 3, 3: 3, 4: 3}
+
+
+def test_core_number_rounds_write_only_estimates_that_fell(spark, tmp_root):
+    chain = [("g", v, v + 1) for v in range(4)]
+    clique = [("g", a, b) for a in range(100, 105) for b in range(100, a)]
+    edges = spark.createDataFrame(chain + clique, "snapshot string, src bigint, dst bigint")
+    found = {r.id: r.core for r in C.core_numbers(edges, work_dir=tmp_root, hot_rows=3).collect()}
+    assert found == {**dict.fromkeys(range(5), 1), **dict.fromkeys(range(100, 105), 4)}
+    written = spark.read.parquet(f"{tmp_root}/core")
+    # Each inner vertex of the chain falls once, from 2 to 1; nothing else changes.
+    assert sorted(r.id for r in written.collect()) == [1, 2, 3]
