@@ -69,54 +69,66 @@ def word_hashes(text: str, memo: Memo) -> np.ndarray:
     return hashes[hashes != 0]
 
 
-def shingle_regions(words: np.ndarray) -> np.ndarray:
-    """Distinct hashes, one for each occurrence of each shingle, in the order of the text.
+def shingle_regions(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes, one for each occurrence of each shingle, in the order of the texts, and their number per text.
 
-    A text of one to four words is a single shingle; one without words has none.
+    ``words`` holds the words of several texts one after the other, and ``sizes``
+    how many each has.  A text of one to four words is a single shingle; one
+    without words has none.
     """
-    if not len(words):
-        return words
-    size = min(SHINGLE, len(words))
-    shingles = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
-        shingles = _mix(shingles + words[i : len(shingles) + i])
-    order = np.argsort(shingles, kind="stable")
-    shingles = shingles[order]
-    first = np.concatenate(([True], shingles[1:] != shingles[:-1]))
+    counts = np.where(sizes < SHINGLE, np.minimum(sizes, 1), sizes - SHINGLE + 1)
+    text = np.repeat(np.arange(len(sizes)), counts)
+    start = np.arange(len(text)) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts)
+    length, padded = np.minimum(sizes, SHINGLE)[text], np.concatenate((words, np.zeros(SHINGLE, np.uint64)))
+    shingles = np.zeros(len(text), np.uint64)
+    for i in range(SHINGLE):
+        shingles = np.where(i < length, _mix(shingles + padded[start + i]), shingles)
+    order = np.argsort(shingles, kind="stable")  # equal shingles stay in order of their texts
+    shingles, text = shingles[order], text[order]
+    first = np.ones(len(text), bool)
+    first[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])
     places = np.arange(len(shingles))
     occurrence = places - np.maximum.accumulate(np.where(first, places, 0))
     regions = np.empty_like(shingles)
     regions[order] = _mix(shingles + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return regions
+    return regions, counts
 
 
-def dart_signature(regions: np.ndarray) -> np.ndarray:
-    """For each coordinate, the hash of the earliest dart in any of the regions."""
+def dart_signatures(regions: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each text a row with the hash of the earliest dart per coordinate in any of its regions.
+
+    ``regions`` holds ``counts`` regions of each text; the row of a text without regions is 0.
+    """
+    signatures = np.zeros((len(counts), COORDINATES), np.uint64)
+    owner = np.repeat(np.arange(len(counts)), counts)
     darts = COORDINATES * (math.log(COORDINATES) + 3)
-    while True:
-        latest = darts / len(regions)
-        seeds, ranks, found = regions, np.zeros(len(regions)), []
+    while len(regions):
+        latest = (darts / np.maximum(counts, 1))[owner]
+        seeds, texts, ranks, found = regions, owner, np.zeros(len(regions)), []
         while len(seeds):
             seeds = _mix(seeds + np.uint64(0xD1B54A32D192ED03))
             ranks = ranks - np.log((seeds >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54)
             early = ranks < latest
-            seeds, ranks = seeds[early], ranks[early]
-            found.append((seeds, ranks))
-        seeds, ranks = np.concatenate([s for s, _ in found]), np.concatenate([r for _, r in found])
-        order = np.argsort(-ranks)
-        earliest = np.zeros(COORDINATES, np.uint64)
-        earliest[(_mix(seeds[order]) % np.uint64(COORDINATES)).astype(np.int64)] = seeds[order]  # the last one written stays
-        if earliest.all():
-            return earliest
-        darts *= 2
-
-
-def band_keys(signature: np.ndarray) -> list[int]:
-    """One 64-bit key per band; equal keys mean equal coordinates in that band."""
-    rows, key = signature.reshape(BANDS, ROWS), np.arange(BANDS, dtype=np.uint64)
+            seeds, texts, ranks, latest = seeds[early], texts[early], ranks[early], latest[early]
+            found.append((seeds, texts, ranks))
+        seeds, texts, ranks = map(np.concatenate, zip(*found, strict=True))
+        place = texts * COORDINATES + (_mix(seeds) % np.uint64(COORDINATES)).astype(np.int64)
+        earliest = np.full(signatures.size, np.inf)
+        np.minimum.at(earliest, place, ranks)
+        first = ranks == earliest[place]
+        signatures.reshape(-1)[place[first]] = seeds[first]
+        # Texts with an empty coordinate are tried again with more darts.
+        again = ~signatures.all(axis=1)[owner]
+        regions, owner, darts = regions[again], owner[again], darts * 2
+    return signatures
+
+
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """One 64-bit key per text and band; equal keys mean equal coordinates in that band."""
+    rows, keys = signatures.reshape(-1, BANDS, ROWS), np.arange(BANDS, dtype=np.uint64)
     for i in range(ROWS):
-        key = _mix(key + rows[:, i])
-    return key.view(np.int64).tolist()
+        keys = _mix(keys + rows[:, :, i])
+    return keys.view(np.int64)
 
 
 def _text_key(text: str, words: np.ndarray) -> bytes:
@@ -124,28 +136,26 @@ def _text_key(text: str, words: np.ndarray) -> bytes:
     return xxhash.xxh128_digest(words.tobytes() if len(words) else text.encode())
 
 
-def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def _keys_and_regions(batches: Iterator[pd.Series]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """Text keys, regions and regions per text, of a hundred texts at a time."""
     memo = Memo(_word_hash, 50_000)
-    for texts in in_small_parts(batches):
-        keys, bands = [], []
-        for text in texts:
-            words = word_hashes(text, memo)
-            keys.append(_text_key(text, words))
-            bands.append(band_keys(dart_signature(shingle_regions(words))) if len(words) else [])
-        yield pd.DataFrame({"text_key": keys, "bands": bands})
+    for texts in in_small_parts(batches, 100):
+        words = [word_hashes(text, memo) for text in texts]
+        sizes = np.array([len(w) for w in words], np.int64)
+        yield list(map(_text_key, texts, words)), *shingle_regions(np.concatenate([*words, np.zeros(0, np.uint64)]), sizes)
+
+
+def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for keys, regions, counts in _keys_and_regions(batches):
+        bands = band_keys(dart_signatures(regions, counts))
+        yield pd.DataFrame({"text_key": keys, "bands": [row if n else row[:0] for row, n in zip(bands, counts, strict=True)]})
 
 
 def _regions(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    memo = Memo(_word_hash, 50_000)
-    for texts in in_small_parts(batches):
-        words = [word_hashes(text, memo) for text in texts]
-        yield pd.DataFrame(
-            {
-                "text_key": list(map(_text_key, texts, words)),
-                # Half of each hash is enough to tell a few thousand shingles apart.
-                "regions": [(shingle_regions(w) >> np.uint64(32)).astype(np.uint32).view(np.int32) for w in words],
-            }
-        )
+    for keys, regions, counts in _keys_and_regions(batches):
+        # Half of each hash is enough to tell a few thousand shingles apart.
+        halves = (regions >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        yield pd.DataFrame({"text_key": keys, "regions": np.split(halves, np.cumsum(counts))[:-1]})
 
 
 def shared_counts(values: list[np.ndarray]) -> np.ndarray:
