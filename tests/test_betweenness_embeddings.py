@@ -226,3 +226,10 @@ def test_salted_hubs_give_the_same_answers(spark):
     for name, edges in graphs.items():
         for v, value in _brandes(edges).items():
             assert got[(name, v)] == pytest.approx(value, rel=1e-9, abs=1e-9)
+
+
+def test_vector_lengths_are_worked_out_once_a_row(spark):
+    vectors = spark.createDataFrame([("g", 1, 3.0, 4.0), ("g", 2, 0.0, 0.0)], "snapshot string, id long, v0 double, v1 double")
+    scaled = E._unit_rows(vectors.where("id > 0"), 2)
+    assert {r.id: (r.v0, r.v1) for r in scaled.collect()} == {1: (0.6, 0.8), 2: (0.0, 0.0)}
+    assert scaled._jdf.queryExecution().optimizedPlan().toString().count("SQRT(") <= 1
