@@ -32,8 +32,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapgraph.operators.graph import K, undirected_pairs
-from snapgraph.sources.storage import new_work_dir
+from snapgraph.operators.graph import K, neighbour_links
+from snapgraph.sources.storage import materialize, new_work_dir
 
 VERTEX_FEATURES = ["log_in_degree", "log_out_degree", "log_in_satoshi", "log_out_satoshi"]
 DEFAULT_HOPS = 2
@@ -108,10 +108,8 @@ def propagate(
     """``[x0, x1, ..., x_hops]``, each ``(snapshot, id, <features>)``, by normalised graph convolution."""
     spark = edges.sparkSession
     work = work_dir or new_work_dir(spark, "graph-convolution")
-    pairs = undirected_pairs(edges)
-    links = pairs.select("snapshot", F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
-        pairs.select("snapshot", F.col("b").alias("x"), F.col("a").alias("y"))
-    )
+    x0 = materialize(x0, f"{work}/inputs")
+    links = materialize(neighbour_links(edges), f"{work}/links")
     # D counts the distinct neighbours plus the vertex itself.
     scale = (
         x0.select(*K)
@@ -154,14 +152,13 @@ def graph_readout(edges: DataFrame, layers: list[DataFrame]) -> DataFrame:
     for h, layer in enumerate(layers):
         part = layer.select("snapshot", F.lit(h).alias("hop"), *VERTEX_FEATURES)
         tagged = part if tagged is None else tagged.unionByName(part)
-    aggs = []
-    for h in range(len(layers)):
-        in_hop = F.col("hop") == h
-        for c in VERTEX_FEATURES:
-            aggs.append(F.avg(F.when(in_hop, F.col(c))).alias(f"mean_{c}_{h}"))
-            aggs.append(F.max(F.when(in_hop, F.col(c))).alias(f"max_{c}_{h}"))
-    aggs.append(F.count(F.when(F.col("hop") == 0, F.lit(1))).alias("vertices"))
-    pooled = tagged.groupBy("snapshot").agg(*aggs)
+    # First one row per snapshot and hop, so that a vertex takes part only in the figures of its own hop.
+    figures = {f"{kind}_{c}": pool(c) for c in VERTEX_FEATURES for kind, pool in (("mean", F.avg), ("max", F.max))}
+    per_hop = tagged.groupBy("snapshot", "hop").agg(
+        F.count(F.lit(1)).alias("vertices"), *[figure.alias(name) for name, figure in figures.items()]
+    )
+    of_hop = [F.max(F.when(F.col("hop") == h, F.col(name))).alias(f"{name}_{h}") for h in range(len(layers)) for name in figures]
+    pooled = per_hop.groupBy("snapshot").agg(F.max(F.when(F.col("hop") == 0, F.col("vertices"))).alias("vertices"), *of_hop)
     rows = edges.groupBy("snapshot").agg(F.count(F.lit(1)).alias("edge_rows"))
     return pooled.join(rows, "snapshot").select(
         "snapshot",
@@ -202,6 +199,8 @@ def snapshot_event_scores(
         .join(days.select("snapshot", "last_day"), "snapshot")
         .withColumn("split", F.when(F.col("last_day") < F.lit(test_from), "train").otherwise("test"))
     )
+    # Fitting, scoring and testing read it about ten times.
+    table = materialize(table, new_work_dir(edges.sparkSession, "snapshot-readouts"))
     features = readout_columns(hops)
     train = table.where(F.col("split") == "train")
     if train.isEmpty():

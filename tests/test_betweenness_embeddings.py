@@ -233,3 +233,17 @@ def test_vector_lengths_are_worked_out_once_a_row(spark):
     scaled = E._unit_rows(vectors.where("id > 0"), 2)
     assert {r.id: (r.v0, r.v1) for r in scaled.collect()} == {1: (0.6, 0.8), 2: (0.0, 0.0)}
     assert scaled._jdf.queryExecution().optimizedPlan().toString().count("SQRT(") <= 1
+
+
+def test_event_scores_read_stored_readouts(spark, tmp_root):
+    # Made-up amounts between made-up entities; one event in 2019 and one in 2021.
+    edges = spark.createDataFrame(
+        [("year", str(y), a, a % 3 + y % 2, 100 * a) for y in range(2017, 2023) for a in range(1, 6)],
+        "resolution string, snapshot string, src long, dst long, value_satoshi long",
+    )
+    days = [(dt.date(2019, 5, 1), None), (dt.date(2021, 5, 1), None)]
+    events = spark.createDataFrame(days, "event_date date, end_date date")
+    scored, _ = G.snapshot_event_scores(edges, events, f"{tmp_root}/model")
+    assert scored.count() == 6
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
