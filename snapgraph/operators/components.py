@@ -64,11 +64,10 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every edge joins a root to a leaf and every leaf has one root."""
-    parents = e.select("snapshot", F.col("u").alias("id")).distinct()
-    children = e.select("snapshot", F.col("v").alias("id"))
-    if not parents.join(children, K, "left_semi").isEmpty():
-        return False
-    return children.groupBy(*K).count().where(F.col("count") > 1).isEmpty()
+    ends = _both_ways(e).groupBy("snapshot", "x").agg(
+        F.count_if(F.col("y") < F.col("x")).alias("roots"), F.count_if(F.col("y") > F.col("x")).alias("leaves")
+    )
+    return ends.where((F.col("roots") > 1) | ((F.col("roots") > 0) & (F.col("leaves") > 0))).isEmpty()
 
 
 def weak_components(edges: DataFrame, max_rounds: int = 200, work_dir: str | None = None) -> DataFrame:
@@ -84,7 +83,10 @@ def weak_components(edges: DataFrame, max_rounds: int = 200, work_dir: str | Non
     e = undirected_pairs(edges).select("snapshot", F.col("a").alias("u"), F.col("b").alias("v"))
     e = _round_table(e, work, "edges", 0)
     for i in range(1, max_rounds + 1):
-        e = _round_table(_small_star(_large_star(e)), work, "edges", i)
+        # Written in between, since the small star reads the large one twice.
+        large = _round_table(_large_star(e), work, "large", i)
+        e = _round_table(_small_star(large), work, "edges", i)
+        remove_own(spark, f"{work}/large/round={i}")
         remove_own(spark, f"{work}/edges/round={i - 1}")
         if _is_star_forest(e):
             break

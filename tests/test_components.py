@@ -127,3 +127,18 @@ def test_core_number_rounds_write_only_estimates_that_fell(spark, tmp_root):
     written = spark.read.parquet(f"{tmp_root}/core")
     # Each inner vertex of the chain falls once, from 2 to 1; nothing else changes.
     assert sorted(r.id for r in written.collect()) == [1, 2, 3]
+
+
+def test_each_star_reads_a_stored_table(spark, monkeypatch):
+    seen = []
+    small_star = C._small_star
+
+    def spy(e):
+        seen.append(len(e.inputFiles()) > 0 and "Join" not in e._jdf.queryExecution().optimizedPlan().toString())
+        return small_star(e)
+
+    monkeypatch.setattr(C, "_small_star", spy)
+    pairs = [(1, 2), (3, 2), (3, 4), (8, 9), (5, 4), (7, 7)]
+    found = C.weak_components(spark.createDataFrame([("g", *p) for p in pairs], "snapshot string, src long, dst long")).collect()
+    assert {r.id: r.component for r in found} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 7: 7, 8: 8, 9: 8}
+    assert seen and all(seen)
