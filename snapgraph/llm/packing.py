@@ -127,25 +127,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str
     pieces = pieces.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("piece"), F.col(length).alias("length"))
     work = new_work_dir(pieces.sparkSession, "packing")
 
-    def number(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            lengths = batch.to_numpy(np.int64)
-            counts = np.bincount(lengths, minlength=capacity + 1)
-            numbers = np.empty_like(lengths)
-            numbers[np.argsort(lengths, kind="stable")] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts, counts)
-            yield pd.Series(numbers + seen[lengths])
-            seen += counts
-
-    # Numbered among those of their length where they are written, so that no piece moves to another task.
-    numbers = F.pandas_udf(number, "long").asNondeterministic()
-    stored = materialize(pieces.withColumns({"_part": F.spark_partition_id(), "_number": numbers("length")}), f"{work}/pieces")
-    per_part = materialize(stored.groupBy("_part", "length").agg(F.count(F.lit(1)).alias("_n")), f"{work}/counts")
+    # Sorted by length where they are written, pieces of one length have consecutive rows.  So their numbers follow from the first
+    # of these rows, no piece moves to another task, and the task that encodes the texts needs no second Python worker.
+    placed = pieces.sortWithinPartitions("length").withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    stored = materialize(placed, f"{work}/pieces")
+    per_part = materialize(stored.groupBy("_part", "length").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")), f"{work}/counts")
     totals = per_part.groupBy("length").agg(F.sum("_n").alias("n")).collect()  # at most ``capacity`` rows
     slots = pieces.sparkSession.sparkContext.broadcast(_slots(plan_packing({r["length"]: r["n"] for r in totals}, capacity)))
 
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_part.select("_part", "length", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    before = per_part.select("_part", "length", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
     numbered = stored.join(small_side(before, "pieces-before"), ["_part", "length"])
 
     @F.pandas_udf("sequence_id long, offset long")
@@ -155,7 +146,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str
         at = np.searchsorted(keys, own, side="right") - 1
         return pd.DataFrame({"sequence_id": sequences[at] + own - keys[at], "offset": offsets[at]})
 
-    return numbered.withColumn("_place", place(F.col("length"), F.col("_before") + F.col("_number"))).select(
+    return numbered.withColumn("_place", place(F.col("length"), F.col("_shift") + F.col("_row"))).select(
         "piece.*", "_place.*"
     )
 
