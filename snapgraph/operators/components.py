@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.operators.graph import K, directed_pairs, undirected_pairs, vertices
-from snapgraph.operators.skew import DEFAULT_HOT_ROWS, hot_sources, salt_links, spread_rows
+from snapgraph.operators.skew import DEFAULT_HOT_ROWS, hot_sources, keyed_links, spread_rows
 from snapgraph.sources.storage import drop_old_shuffles, materialize, new_work_dir, path_exists, remove_own, write_and_count
 
 
@@ -144,13 +144,8 @@ def core_numbers(edges: DataFrame, work_dir: str | None = None, hot_rows: int =
     # x tells y; y's neighbour count caps what it needs to know.
     capped = links.join(degree.select("snapshot", F.col("id").alias("y"), F.col("core").alias("cap")), ["snapshot", "y"])
     hot = hot_sources(links, "x", hot_rows, path=f"{work}/hot")
-    num_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A vertex with one neighbour has core number 1 from the start and needs no news.
-    adj = (
-        salt_links(capped.where(F.col("cap") > 1), hot, "x", "y")
-        .repartition(num_parts, "snapshot", "x", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    adj = keyed_links(capped.where(F.col("cap") > 1), hot, links.count(), "x", "y").persist(StorageLevel.MEMORY_AND_DISK)
 
     def told(changed: DataFrame) -> DataFrame:
         return adj.join(spread_rows(changed.withColumnRenamed("id", "x"), hot, "x"), ["snapshot", "x", "salt"])
