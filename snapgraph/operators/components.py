@@ -204,22 +204,23 @@ def strong_components(edges: DataFrame, work_dir: str | None = None) -> DataFram
     done_parts = []
     step = 0
 
-    def label(df: DataFrame, tag: str) -> None:
+    def label(df: DataFrame, tag: str) -> DataFrame:
         nonlocal step
         step += 1
         done_parts.append(_round_table(df.select(*K, "component"), work, f"labels_{tag}", step))
+        return done_parts[-1]
 
     while not remaining.isEmpty():
-        # Arcs among the remaining vertices.
+        # Arcs among the remaining vertices, found among those of the step before.
         live = arcs.join(remaining.select("snapshot", F.col("id").alias("src")), ["snapshot", "src"], "left_semi").join(
             remaining.select("snapshot", F.col("id").alias("dst")), ["snapshot", "dst"], "left_semi"
         )
-        live = _round_table(live, work, "live", step)
+        arcs = live = _round_table(live, work, "live", step)
         has_in = live.select("snapshot", F.col("dst").alias("id")).distinct()
         has_out = live.select("snapshot", F.col("src").alias("id")).distinct()
         trimmed = remaining.join(has_in, K, "left_anti").unionByName(remaining.join(has_out, K, "left_anti")).distinct()
+        trimmed = label(trimmed.withColumn("component", F.col("id")), "trim")
         if not trimmed.isEmpty():
-            label(trimmed.withColumn("component", F.col("id")), "trim")
             remaining = _round_table(remaining.join(trimmed, K, "left_anti"), work, "remaining", step)
             continue
         # Forward colouring: colour(v) = min id reaching v.
@@ -252,8 +253,7 @@ def strong_components(edges: DataFrame, work_dir: str | None = None) -> DataFram
                 reached = grown
                 break
             reached = grown
-        found = reached.join(colour, K).select(*K, F.col("c").alias("component"))
-        label(found, "scc")
+        found = label(reached.join(colour, K).select(*K, F.col("c").alias("component")), "scc")
         remaining = _round_table(remaining.join(found, K, "left_anti"), work, "remaining", step)
     if not done_parts:
         return spark.createDataFrame([], "snapshot string, id bigint, component bigint")

@@ -142,3 +142,19 @@ def test_each_star_reads_a_stored_table(spark, monkeypatch):
     found = C.weak_components(spark.createDataFrame([("g", *p) for p in pairs], "snapshot string, src long, dst long")).collect()
     assert {r.id: r.component for r in found} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 7: 7, 8: 8, 9: 8}
     assert seen and all(seen)
+
+
+def test_strong_components_look_for_arcs_among_those_left(spark, monkeypatch):
+    read = []
+    round_table = C._round_table
+
+    def spy(df, work, name, i):
+        if name == "live":
+            read.append({path.split("/")[-3] for path in df.inputFiles()} & {"arcs", "live"})
+        return round_table(df, work, name, i)
+
+    monkeypatch.setattr(C, "_round_table", spy)
+    arcs = [("g", v, v + 1) for v in range(1, 6)] + [("g", 8, 9), ("g", 9, 8)]
+    found = C.strong_components(spark.createDataFrame(arcs, "snapshot string, src long, dst long")).collect()
+    assert {r.id: r.component for r in found} == {**{v: v for v in range(1, 7)}, 8: 8, 9: 8}
+    assert read[0] == {"arcs"} and len(read) > 2 and all(r == {"live"} for r in read[1:])
