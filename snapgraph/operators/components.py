@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.operators.graph import K, directed_pairs, undirected_pairs, vertices
-from snapgraph.operators.skew import DEFAULT_HOT_ROWS, hot_sources, keyed_links, spread_rows
+from snapgraph.operators.skew import DEFAULT_HOT_ROWS, hot_sources, keyed_links, small_side, spread_rows
 from snapgraph.sources.storage import drop_old_shuffles, materialize, new_work_dir, path_exists, remove_own, write_and_count
 
 
@@ -62,12 +62,22 @@ def _small_star(e: DataFrame) -> DataFrame:
     return linked.unionByName(own).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge joins a root to a leaf and every leaf has one root."""
-    ends = _both_ways(e).groupBy("snapshot", "x").agg(
-        F.count_if(F.col("y") < F.col("x")).alias("roots"), F.count_if(F.col("y") > F.col("x")).alias("leaves")
+def _split_leaves(pairs: DataFrame) -> DataFrame:
+    """``(snapshot, id, parent, inner)`` of each pair: ``inner`` if both ends have other neighbours, else ``id`` is a leaf of ``parent``.
+
+    Of two vertices that only have each other, the larger is the leaf.
+    """
+    inner = _both_ways(pairs).groupBy("snapshot", "x").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    of_u = inner.select("snapshot", F.col("x").alias("u"), F.lit(True).alias("u_inner"))
+    of_v = inner.select("snapshot", F.col("x").alias("v"), F.lit(True).alias("v_inner"))
+    u_inner, v_inner = F.col("u_inner").isNotNull(), F.col("v_inner").isNotNull()
+    u_is_leaf = v_inner & ~u_inner
+    return pairs.join(of_u, ["snapshot", "u"], "left").join(of_v, ["snapshot", "v"], "left").select(
+        "snapshot",
+        F.when(u_is_leaf, F.col("u")).otherwise(F.col("v")).alias("id"),
+        F.when(u_is_leaf, F.col("v")).otherwise(F.col("u")).alias("parent"),
+        (u_inner & v_inner).alias("inner"),
     )
-    return ends.where((F.col("roots") > 1) | ((F.col("roots") > 0) & (F.col("leaves") > 0))).isEmpty()
 
 
 def weak_components(edges: DataFrame, max_rounds: int = 200, work_dir: str | None = None) -> DataFrame:
@@ -75,27 +85,45 @@ def weak_components(edges: DataFrame, max_rounds: int = 200, work_dir: str | Non
 
     Alternating large-star and small-star steps (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) contract every component to a
-    star around its smallest vertex in O(log^2 n) rounds; a vertex's parent in
-    the final star is its component.
+    star around its smallest vertex in O(log^2 n) rounds.  A vertex with a single
+    neighbour shares its component, so each round first sets such leaves aside.
+    Most vertices leave in the first two rounds, and later ones have little to
+    read.  In the end the leaves take their component from their neighbours, those
+    set aside last first.
     """
     spark = edges.sparkSession
     work = work_dir or new_work_dir(spark, "weak-components")
-    e = undirected_pairs(edges).select("snapshot", F.col("a").alias("u"), F.col("b").alias("v"))
+    in_snapshot = F.col("snapshot").isNotNull()
+    e = undirected_pairs(edges.where(in_snapshot)).select("snapshot", F.col("a").alias("u"), F.col("b").alias("v"))
     e = _round_table(e, work, "edges", 0)
     for i in range(1, max_rounds + 1):
+        left = write_and_count(_split_leaves(e), f"{work}/split/round={i}", F.col("inner"))
+        remove_own(spark, f"{work}/edges/round={i - 1}")
+        if not left:
+            break
+        rest = spark.read.parquet(f"{work}/split/round={i}").where("inner")
         # Written in between, since the small star reads the large one twice.
-        large = _round_table(_large_star(e), work, "large", i)
+        large = _round_table(_large_star(rest.select("snapshot", F.col("parent").alias("u"), F.col("id").alias("v"))), work, "large", i)
         e = _round_table(_small_star(large), work, "edges", i)
         remove_own(spark, f"{work}/large/round={i}")
-        remove_own(spark, f"{work}/edges/round={i - 1}")
-        if _is_star_forest(e):
-            break
     else:
         raise NoConvergence(f"weak components did not converge in {max_rounds} rounds")
-    parent = e.select("snapshot", F.col("v").alias("id"), F.col("u").alias("component"))
-    return vertices(edges).join(parent, K, "left").select(
-        *K, F.coalesce(F.col("component"), F.col("id")).alias("component")
-    )
+
+    found = None
+    for j in range(i, 0, -1):
+        leaves = spark.read.parquet(f"{work}/split/round={j}").where(~F.col("inner")).select(*K, F.col("parent").alias("component"))
+        if found is not None:
+            above = found.select("snapshot", F.col("id").alias("component"), F.col("component").alias("top"))
+            leaves = leaves.join(above, ["snapshot", "component"], "left").select(*K, F.coalesce("top", "component").alias("component"))
+            leaves = leaves.unionByName(found)
+        found = small_side(leaves, "component-leaves")
+    # A leaf may have a smaller id than the vertex that the others gathered around.
+    smallest = found.groupBy("snapshot", "component").agg(F.least("component", F.min("id")).alias("smallest"))
+    smallest = small_side(smallest, "smallest-ids")
+    members = found.join(smallest, ["snapshot", "component"]).select(*K, F.col("smallest").alias("component"))
+    centres = smallest.select("snapshot", F.col("component").alias("id"), F.col("smallest").alias("component"))
+    alone = vertices(edges.where((F.col("src") == F.col("dst")) | ~in_snapshot)).withColumn("component", F.col("id"))
+    return members.unionByName(centres).unionByName(alone).groupBy(*K).agg(F.min("component").alias("component"))
 
 
 def component_summary(components: DataFrame) -> DataFrame:

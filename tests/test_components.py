@@ -144,6 +144,26 @@ def test_each_star_reads_a_stored_table(spark, monkeypatch):
     assert seen and all(seen)
 
 
+def test_weak_components_set_leaves_aside_before_the_stars(spark, monkeypatch):
+    read = []
+    large_star = C._large_star
+
+    def spy(e):
+        read.append({(r.u, r.v) for r in e.collect()})
+        return large_star(e)
+
+    monkeypatch.setattr(C, "_large_star", spy)
+    star = [(50, v) for v in range(10, 40)]
+    square = [(60, 61), (61, 62), (62, 63), (63, 60), (63, 5)]
+    rows = [("g", *p) for p in [*star, *square, (70, 71), (80, 80)]] + [(None, 1, 2)]
+    found = C.weak_components(spark.createDataFrame(rows, "snapshot string, src long, dst long")).collect()
+    of_g = {r.id: r.component for r in found if r.snapshot}
+    assert of_g == {**dict.fromkeys([50, *range(10, 40)], 10), **dict.fromkeys([5, 60, 61, 62, 63], 5), 70: 70, 71: 70, 80: 80}
+    assert sorted((r.id, r.component) for r in found if not r.snapshot) == [(1, 1), (2, 2)]
+    assert len(found) == len(of_g) + 2
+    assert read[0] == {(60, 61), (61, 62), (62, 63), (60, 63)}
+
+
 def test_strong_components_look_for_arcs_among_those_left(spark, monkeypatch):
     read = []
     round_table = C._round_table
