@@ -15,7 +15,7 @@ import base64
 import itertools
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -151,14 +151,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str
     )
 
 
-@lru_cache(maxsize=2)
-def _encoders(rank_file: bytes) -> tuple[Callable[[str], list[int]], Callable[[str], list[int]]]:
-    """An encoder of texts, and one that takes its whole input as a single pre-token."""
+def _encoder(rank_file: bytes, pattern: str) -> Callable[[str], list[int]]:
+    """An encoder that takes each match of ``pattern`` as a pre-token."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tuple(
-        tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        for pattern in (SPLIT_PATTERN, r"(?s).+")
-    )
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def token_pieces(
@@ -179,11 +175,13 @@ def token_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(Path(rank_path).read_bytes())
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode_text, encode_word = _encoders(shared.value)
+        # Python workers outlive their tasks, and an encoder takes tens of MB.  So it goes with its task, and the second is made if needed.
+        encode_text = _encoder(shared.value, SPLIT_PATTERN)
+        encode_word = cache(lambda: _encoder(shared.value, r"(?s).+"))
 
         def ids(text: str) -> bytes:
             short = len(text) <= LONG_TEXT
-            found = encode_text(text) if short else itertools.chain.from_iterable(map(encode_word, pretokens(text)))
+            found = encode_text(text) if short else itertools.chain.from_iterable(map(encode_word(), pretokens(text)))
             return np.array([*found, end], "<u4").tobytes()
 
         for texts in in_small_parts(batches):

@@ -20,7 +20,7 @@ from __future__ import annotations
 import copy
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -121,6 +121,18 @@ class TextClassifier:
         ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
         return [part.reshape(shape).copy() for part, shape in zip(np.split(values, ends[:-1]), shapes, strict=True)]
 
+    def part_for(self, texts: list[np.ndarray]) -> tuple[TextClassifier, np.ndarray]:
+        """A copy with the embeddings of the buckets in ``texts`` only, and these buckets in order.
+
+        Padding makes bucket 0 the first of them.
+        """
+        met = np.zeros(BUCKETS, bool)
+        for words in texts:
+            met[words] = True
+        buckets = np.flatnonzero(met)
+        part = copy.deepcopy(replace(self, embeddings=self.embeddings[buckets], seen=self.seen[buckets]))
+        return part, buckets
+
     def pooled(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Strongest response of each filter over the text, and where it begins."""
         vectors, n = sum(self.embeddings[words[:, i]] for i in range(words.shape[1])), len(words) - max(WIDTHS) + 1
@@ -212,15 +224,17 @@ def _train_round(texts: DataFrame, model: TextClassifier, seed: int) -> None:
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def train(group: pd.DataFrame) -> pd.DataFrame:
-        own, codes = copy.deepcopy(shared.value), _word_codes()
-        group = group.sort_values("_id")
-        own.train([_read(t, codes)[0] for t in group["_text"]], group["_label"].to_numpy(float), seed=seed)
-        met = np.flatnonzero(own.seen != shared.value.seen)
+        codes, group = _word_codes(), group.sort_values("_id")
+        words = [_read(t, codes)[0] for t in group["_text"]]
+        own, buckets = shared.value.part_for(words)
+        before = own.seen.copy()
+        own.train([np.searchsorted(buckets, w) for w in words], group["_label"].to_numpy(float), seed=seed)
+        met = np.flatnonzero(own.seen != before)
         rest = np.concatenate([own.dense(), own.seen_dense])
         rest = np.pad(rest, (0, -len(rest) % len(_WEIGHTS))).reshape(-1, len(_WEIGHTS))
         rows = np.concatenate([np.column_stack([own.embeddings[met], own.seen[met]]), rest])
         found = pd.DataFrame(rows, columns=_WEIGHTS)
-        found.insert(0, "key", np.concatenate([met, -1 - np.arange(len(rest))]))
+        found.insert(0, "key", np.concatenate([buckets[met], -1 - np.arange(len(rest))]))
         return found
 
     copies = texts.groupBy("_group").applyInPandas(train, "key long, " + ", ".join(f"{w} double" for w in _WEIGHTS))
