@@ -109,3 +109,9 @@ def test_hub_has_no_wedges(spark):
     assert vm["triangles_count"] == 0
     o = triangles.oriented_pairs(graph.undirected_pairs(hub))
     assert o.where("u = 0").count() == 0
+
+
+def test_only_vertices_with_two_neighbours_look_for_triangles(spark):
+    paw = spark.createDataFrame([("g", 1, 2), ("g", 2, 3), ("g", 3, 1), ("g", 3, 4), ("g", 5, 6)], "snapshot string, src long, dst long")
+    o = triangles.oriented_pairs(graph.undirected_pairs(paw)).collect()
+    assert {frozenset((r.u, r.v)) for r in o} == {frozenset(p) for p in [(1, 2), (2, 3), (1, 3)]}
