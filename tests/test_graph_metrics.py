@@ -115,3 +115,9 @@ def test_only_vertices_with_two_neighbours_look_for_triangles(spark):
     paw = spark.createDataFrame([("g", 1, 2), ("g", 2, 3), ("g", 3, 1), ("g", 3, 4), ("g", 5, 6)], "snapshot string, src long, dst long")
     o = triangles.oriented_pairs(graph.undirected_pairs(paw)).collect()
     assert {frozenset((r.u, r.v)) for r in o} == {frozenset(p) for p in [(1, 2), (2, 3), (1, 3)]}
+
+
+def test_pagerank_keeps_vertices_that_receive_nothing(spark):
+    pairs = spark.createDataFrame([("g", 1, 2), ("g", 3, 2)], "snapshot string, src long, dst long")
+    # With a tolerance above the start value nothing is ever passed on.
+    assert {r.id: r.pagerank for r in pagerank(pairs, tolerance=0.5).collect()} == {1: 1.0, 2: 1.0, 3: 1.0}
