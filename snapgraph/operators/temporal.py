edge_overlap: compare snapshots in one grouping

Symptom: edge_overlap shuffled the distinct entity pairs once to remove repeats and both sides again to find those that persist.
Evidence: On 1.8 million edges it wrote 67 MB and read 111 MB of shuffle data, and took 678 CPU seconds per GB of input, in a plan with 11 exchanges and a sort-merge join.
Fix: Each pair is grouped once with a run of four successive steps, and flags tell in which of their snapshots it occurs. Repeats merge before the shuffle, so a frequent pair stays small. entity_churn shares the step.
Effect: at 1 GB of input CPU 429 -> 246 s, shuffle 0.79 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 436 MB; at 6 GB of input CPU 1718 -> 1028 s, shuffle 4.74 -> 2.07 GB, spill 0.00 -> 0.22 GB, read 1.57 -> 1.57 GB, longest task 22 -> 43 s, peak JVM execution memory of a task 671 -> 911 MB; with hot keys, at 1 GB of input CPU 349 -> 309 s, shuffle 0.72 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 269 -> 403 MB.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from snapgraph.operators.skew import small_side
 
+#: Steps between snapshots that are compared in one group; each takes a flag per item, and fewer make more rows.
+STRETCH = 4
+
 
 def previous_snapshots(snapshots: DataFrame) -> DataFrame:
     """``(resolution, snapshot, previous_snapshot)`` from distinct ``(resolution, snapshot)``."""
@@ -22,38 +25,51 @@ def previous_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def _overlap(items: DataFrame, keys: list[str]) -> DataFrame:
-    """Per snapshot with a previous one: items in both, in this, in the previous."""
+    """Per snapshot with a previous one: distinct items in both, in this, in the previous.
+
+    ``items`` may repeat.  The snapshots, in order, are cut into stretches of ``STRETCH``
+    steps; the last snapshot of a stretch also opens the next one, at place 0.  One
+    grouping by stretch and item, with map-side partial results, tells in which of its
+    snapshots an item lies, so few items are shuffled twice.
+    """
     snaps = previous_snapshots(items.select("resolution", "snapshot"))
-    sizes = items.groupBy("snapshot").agg(F.count(F.lit(1)).alias("size"))
-    with_prev = small_side(snaps.where(F.col("previous_snapshot").isNotNull()), "previous-snapshots")
-    shifted = items.join(with_prev.select("snapshot", "previous_snapshot"), "snapshot").select(
-        F.col("snapshot").alias("current"), F.col("previous_snapshot").alias("snapshot"), *keys
-    )
-    shared = (
-        shifted.join(items.select("snapshot", *keys), ["snapshot", *keys], "left_semi")
-        .groupBy(F.col("current").alias("snapshot"))
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
-    prev_sizes = sizes.select(F.col("snapshot").alias("previous_snapshot"), F.col("size").alias("prev_size"))
-    return (
-        with_prev.select("snapshot", "previous_snapshot")
-        .join(sizes, "snapshot")
-        .join(prev_sizes, "previous_snapshot")
-        .join(shared, "snapshot", "left")
-        .select(
+    number = F.row_number().over(Window.orderBy("resolution", "snapshot"))
+    steps = small_side(
+        snaps.withColumn("number", number).select(
+            F.floor(F.col("number") / STRETCH).alias("stretch"),
+            (F.col("number") % STRETCH + 1).alias("place"),
             "snapshot",
             "previous_snapshot",
-            F.coalesce(F.col("shared"), F.lit(0)).cast("long").alias("shared"),
-            F.col("size").cast("long").alias("size"),
-            F.col("prev_size").cast("long").alias("prev_size"),
+        ),
+        "snapshot-steps",
+    )
+    here = F.struct("stretch", "place")
+    opening = F.struct((F.col("stretch") + 1).alias("stretch"), F.lit(0).alias("place"))
+    places = F.when(F.col("place") == STRETCH, F.array(here, opening)).otherwise(F.array(here))
+    found = (
+        items.select("snapshot", *keys)
+        .join(steps.select("snapshot", F.inline(places)), "snapshot")
+        .groupBy("stretch", *keys)
+        .agg(*[F.max(F.col("place") == i).alias(f"in_{i}") for i in range(STRETCH + 1)])
+    )
+    counts = [
+        F.struct(
+            F.lit(i).alias("place"),
+            F.count_if(F.col(f"in_{i}") & F.col(f"in_{i - 1}")).alias("shared"),
+            F.count_if(f"in_{i}").alias("size"),
+            F.count_if(f"in_{i - 1}").alias("prev_size"),
         )
+        for i in range(1, STRETCH + 1)
+    ]
+    sizes = found.groupBy("stretch").agg(F.array(*counts).alias("counts")).select("stretch", F.inline("counts"))
+    return sizes.join(steps.where(F.col("previous_snapshot").isNotNull()), ["stretch", "place"]).select(
+        "snapshot", "previous_snapshot", "shared", "size", "prev_size"
     )
 
 
 def edge_overlap(edges: DataFrame) -> DataFrame:
     """Jaccard overlap of each snapshot's directed pairs with the previous snapshot's."""
-    pairs = edges.select("resolution", "snapshot", "src", "dst").distinct()
-    o = _overlap(pairs, ["src", "dst"])
+    o = _overlap(edges, ["src", "dst"])
     union = F.col("size") + F.col("prev_size") - F.col("shared")
     return o.select(
         "snapshot",
