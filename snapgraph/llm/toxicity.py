@@ -263,6 +263,15 @@ def _logit_counts(texts: DataFrame, model: TextClassifier) -> pd.DataFrame:
     return found.groupBy("language", "logit").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).toPandas()
 
 
+def _one_row_per_id(texts: DataFrame, path: str) -> DataFrame:
+    """Stored ``texts`` without further rows of an ``_id``, which are written to ``path`` if any id repeats.
+
+    Ids are unique as a rule, and comparing them alone spares a shuffle of all texts.
+    """
+    rows, ids = texts.agg(F.count("_id"), F.count_distinct("_id")).first()
+    return texts if rows == ids else materialize(texts.dropDuplicates(["_id"]), path)
+
+
 def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
@@ -287,10 +296,10 @@ def train_classifier(
         docs.select(F.col(id_col).alias("_own_id"), F.col(text).alias("_text"))
         .where(F.col("_text").isNotNull())
         .join(small_side(known, "text-labels"), F.col("_own_id") == F.col("_id"))
-        .select("_id", "_label", "_text", F.xxhash64(F.col("_id").cast("string")).alias("_hash"))
-        .dropDuplicates(["_id"]),
-        work,
+        .select("_id", "_label", "_text", F.xxhash64(F.col("_id").cast("string")).alias("_hash")),
+        f"{work}/all",
     )
+    texts = _one_row_per_id(texts, f"{work}/once")
     aside = F.pmod("_hash", F.lit(4)) == 0
     count, toxic = texts.where(~aside).agg(F.count(F.lit(1)), F.coalesce(F.sum("_label"), F.lit(0))).first()
     if 0 < toxic < count:
